@@ -104,3 +104,18 @@ def test_csv_route_counts_sum_to_data_lines(spark, sf001):
     data_lines = lines.where(F.col("line_number") > 1).count()
     total = ops.route_counts(ops.with_quadrants(trips_from_lines(lines))).agg(F.sum("count")).first()[0]
     assert total == data_lines
+
+
+def test_generated_trips_do_not_depend_on_partitioning(spark):
+    from meterline.sources import generate_trips
+
+    one = generate_trips(spark, 3000, seed=7, partitions=1)
+    many = generate_trips(spark, 3000, seed=7, partitions=6)
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+    prepared = ops.prepare_trips(one)
+    assert prepared.count() > 0.9 * 3000
+    shares = {r["passenger_count"]: r["count"] / 3000 for r in one.groupBy("passenger_count").count().collect()}
+    assert set(shares) == {1, 2, 3, 4, 5, 6}
+    assert shares[1] == pytest.approx(0.40, abs=0.04)
+    months = {r[0] for r in ops.parse_trip_times(one).select(F.month("pickup_datetime")).distinct().collect()}
+    assert months == {3}
