@@ -1,8 +1,8 @@
 """Trip preparation for profiling and modelling: parse, derive, filter, classify.
 
-All derived columns are native expressions added in one projection, and the plausibility test is
-one predicate, so Catalyst fuses the whole preparation into a single code-generated stage and
-pushes the column pruning into the scan.
+All derived columns are native expressions added in one projection and fused into one
+code-generated stage. Bounds on recorded columns are pushed into the scan; parsed times are
+computed once per row behind a fence, so the duration bounds do not re-parse them.
 """
 
 from __future__ import annotations
@@ -44,14 +44,25 @@ MEDIUM_MINUTES = 30.0
 LONG_TRIP_MINUTES = 20.0
 
 
+def fenced(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-element ``inline``, so later filters are not pushed below it.
+
+    Catalyst pushes a filter through a projection by copying the projected expressions into the
+    predicate; for parsed columns that means parsing again for every conjunct. Behind the fence the
+    parse runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def parse_trip_times(raw: DataFrame, pattern: str = TRIP_TIME_PATTERN) -> DataFrame:
     """Add ``pickup_datetime`` and ``dropoff_datetime`` parsed from the raw text with an exact pattern."""
-    return raw.withColumns(
+    parsed = raw.withColumns(
         {
             "pickup_datetime": parse_trip_time("tpep_pickup_datetime", pattern),
             "dropoff_datetime": parse_trip_time("tpep_dropoff_datetime", pattern),
         }
     )
+    return fenced(parsed)
 
 
 def typed_trip_times(trips: DataFrame) -> DataFrame:
@@ -86,15 +97,21 @@ def with_trip_features(df: DataFrame, radius: float = EARTH_RADIUS_MILES) -> Dat
     return df.withColumns(derived_trip_columns(radius))
 
 
-def is_plausible(bounds: TripBounds = DEFAULT_BOUNDS, duration: str = "trip_duration_minutes") -> Column:
-    """True when every bound holds; a NULL or NaN in any tested column makes it false or NULL."""
+def is_plausible_duration(bounds: TripBounds = DEFAULT_BOUNDS, duration: str = "trip_duration_minutes") -> Column:
+    """0 < duration < max_minutes; NULL fails."""
     d = F.col(duration)
+    return (d > 0) & (d < bounds.max_minutes)
+
+
+def is_plausible_trip_record(bounds: TripBounds = DEFAULT_BOUNDS) -> Column:
+    """The bounds on recorded columns (passengers, distance, both ends' coordinates).
+
+    They read stored columns only, so a filter on them is pushed into the scan.
+    """
     pc = F.col("passenger_count")
     dist = F.col("trip_distance")
     return (
-        (d > 0)
-        & (d < bounds.max_minutes)
-        & (pc > 0)
+        (pc > 0)
         & (pc <= bounds.max_passengers)
         & (dist > 0)
         & (dist < bounds.max_distance)
@@ -105,6 +122,11 @@ def is_plausible(bounds: TripBounds = DEFAULT_BOUNDS, duration: str = "trip_dura
     )
 
 
+def is_plausible(bounds: TripBounds = DEFAULT_BOUNDS, duration: str = "trip_duration_minutes") -> Column:
+    """True when every bound holds; a NULL or NaN in any tested column makes it false or NULL."""
+    return is_plausible_duration(bounds, duration) & is_plausible_trip_record(bounds)
+
+
 def filter_valid_trips(df: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Keep trips passing every plausibility bound (a NULL fails)."""
     return df.where(is_plausible(bounds))
@@ -128,10 +150,13 @@ def with_duration_classes(df: DataFrame, short: float = SHORT_MINUTES, medium: f
 def prepare_trips(raw: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS, typed: bool = False) -> DataFrame:
     """Parse (or take typed) times, derive features, drop implausible trips, add duration classes.
 
-    The 19 input columns stay; repeated rows stay repeated.
+    The 19 input columns stay; repeated rows stay repeated. Bounds on recorded columns are applied
+    before the times are parsed (and reach the scan); the duration bounds after.
     """
-    timed = typed_trip_times(raw) if typed else parse_trip_times(raw)
-    return with_duration_classes(filter_valid_trips(with_trip_features(timed), bounds))
+    recorded = raw.where(is_plausible_trip_record(bounds))
+    timed = typed_trip_times(recorded) if typed else parse_trip_times(recorded)
+    derived = with_trip_features(timed)
+    return with_duration_classes(derived.where(is_plausible_duration(bounds)))
 
 
 def cleaning_audit(raw: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS, typed: bool = False) -> DataFrame:

@@ -34,7 +34,6 @@ from meterline.ml.metrics import classification_metrics as classification_summar
 from meterline.ml.metrics import regression_metrics as regression_summary
 from meterline.ml.metrics import roc_auc as roc_summary
 from meterline.ml.split import SPLIT_COL, assign_split, split_sizes, train_test
-from meterline.operators.cleaning import typed_trip_times
 from meterline.plans.trips import load_raw_trips, prepared_trips, report_cleaning
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import use_utc
@@ -240,7 +239,7 @@ def scenario_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_typed_trips(trips: DataFrame, pipeline: PipelineModel, model) -> DataFrame:
     """Predict minutes for every plausible typed trip with fitted models, without refitting."""
-    prepared = ops.filter_valid_trips(ops.with_trip_features(typed_trip_times(trips)))
+    prepared = ops.prepare_trips(trips, typed=True)
     featured = pipeline.transform(prepared)
     scored = mdl.predicted_minutes(model, featured, "tpep_pickup_datetime", "tpep_dropoff_datetime",
                                    "trip_distance", DURATION_LABEL)

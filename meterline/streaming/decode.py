@@ -15,12 +15,14 @@ OUTCOMES = ("null_value", "not_object", "no_event_time", "ok")
 def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
     """One event per message: the seven text fields and ``event_time``.
 
-    Works on batch and streaming messages alike. The JSON is parsed once per message; a message
-    that is NULL or not a JSON object yields NULL in every field.
+    Works on batch and streaming messages alike; a message that is NULL or not a JSON object yields
+    NULL in every field. The parsed struct is unpacked by a one-element ``inline``: filters on the
+    event fields (such as the non-NULL event time every windowed monitor needs) then stay above the
+    parse, where a plain projection would let the optimizer copy the JSON parse into each pushed-down
+    predicate and parse every message several times.
     """
-    parsed = messages.select(parse_event_json(message_text(value)).alias("_e"))
-    fields = parsed.select(*[F.col("_e")[name].alias(name) for name in EVENT_FIELDS])
-    return fields.withColumn("event_time", iso_event_time("timestamp"))
+    parsed = messages.select(F.inline(F.array(parse_event_json(message_text(value)))))
+    return parsed.select(*EVENT_FIELDS).withColumn("event_time", iso_event_time("timestamp"))
 
 
 def with_event_time(events: DataFrame, text: str = "timestamp") -> DataFrame:
