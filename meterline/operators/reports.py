@@ -3,8 +3,8 @@
 Every report is one grouped aggregate over enriched trips. Spark runs each as a partial
 (map-side) aggregate, a shuffle of one small buffer per group and task, and a final merge, so a
 group holding a large share of the trips (the airport quadrant) costs no more than any other.
-Quantiles use mergeable sketches (approximate) or per-value counts (exact), never a sort of the
-group's rows.
+Approximate quantiles use one sketch per group; exact quantiles are computed from per-value counts
+that are range-partitioned, so no group is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.calendar import weekday_position
 from meterline.functions.geo import QUADRANT_LABELS
+from meterline.operators.quantiles import with_exact_quantiles
 
 # Relative rank error of the approximate quantiles is 1 / accuracy.
 DEFAULT_ACCURACY = 10000
@@ -74,28 +75,19 @@ def _approx_quartiles(value: str, accuracy: int) -> Column:
     return F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
 
 
-def _exact_quantiles(value: str, fractions: list[float]) -> Column:
-    """Exact discrete quantiles: the value at rank ceil(p*n) of the sorted non-NULL values.
-
-    One buffer of per-value counts per group serves every fraction; partial buffers merge map-side,
-    so memory follows the number of distinct values (cents, tenths of miles), not the row count.
-    """
-    fr = ", ".join(repr(float(p)) for p in fractions)
-    return F.expr(f"percentile_disc(array({fr})) WITHIN GROUP (ORDER BY `{value}`)")
-
-
 def weekday_income(enriched: DataFrame, accuracy: int = DEFAULT_ACCURACY, exact: bool = False) -> DataFrame:
     """Per pickup weekday: trip_count, avg_income and quartiles of total_amount, Monday first.
 
-    ``exact=False`` uses one mergeable quantile sketch for all three quartiles (rank error at most
-    n / accuracy); ``exact=True`` returns the exact values for audits.
+    ``exact=False`` uses one quantile sketch for all three quartiles (rank error at most
+    n / accuracy); ``exact=True`` returns the exact values, computed fully distributed
+    (:mod:`meterline.operators.quantiles`).
     """
-    q = _exact_quantiles("total_amount", [0.25, 0.5, 0.75]) if exact else _approx_quartiles("total_amount", accuracy)
-    agg = enriched.groupBy("day_of_week").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("total_amount").alias("avg_income"),
-        q.alias("_q"),
-    )
+    measures = [F.count(F.lit(1)).alias("trip_count"), F.avg("total_amount").alias("avg_income")]
+    if exact:
+        agg = with_exact_quantiles(enriched.groupBy("day_of_week").agg(*measures), enriched, ["day_of_week"],
+                                   "total_amount", [0.25, 0.5, 0.75])
+    else:
+        agg = enriched.groupBy("day_of_week").agg(*measures, _approx_quartiles("total_amount", accuracy).alias("_q"))
     out = agg.select(
         "day_of_week",
         "trip_count",
@@ -120,13 +112,17 @@ def hourly_pickups(trips: DataFrame, accuracy: int = DEFAULT_ACCURACY, exact: bo
     ``pickup_count`` counts rows with a non-NULL VendorID; the other two measures use every row of
     the hour. Busiest hour first, ties by hour.
     """
-    p90 = _exact_quantiles("trip_distance", [0.9])[0] if exact else F.percentile_approx("trip_distance", 0.9, accuracy)
-    agg = trips.groupBy(F.hour(ts).alias("pickup_hour")).agg(
-        F.count("VendorID").alias("pickup_count"),
-        p90.alias("distance_p90"),
-        F.stddev_samp("total_amount").alias("price_stddev"),
-    )
-    return top_by(agg, "pickup_count", ["pickup_hour"])
+    hourly = trips.withColumn("pickup_hour", F.hour(ts))
+    measures = [F.count("VendorID").alias("pickup_count"), F.stddev_samp("total_amount").alias("price_stddev")]
+    if exact:
+        agg = with_exact_quantiles(hourly.groupBy("pickup_hour").agg(*measures), hourly, ["pickup_hour"],
+                                   "trip_distance", [0.9])
+    else:
+        agg = hourly.groupBy("pickup_hour").agg(
+            *measures, F.array(F.percentile_approx("trip_distance", 0.9, accuracy)).alias("_q")
+        )
+    out = agg.select("pickup_hour", "pickup_count", F.col("_q")[0].alias("distance_p90"), "price_stddev")
+    return top_by(out, "pickup_count", ["pickup_hour"])
 
 
 def hourly_timeline(hourly: DataFrame) -> DataFrame:

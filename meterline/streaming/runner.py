@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +40,13 @@ class StreamRun:
 
 def _complete_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        # A sorted result is written through a range exchange whose sampling pass would otherwise
+        # recompute the micro-batch (parse, state update) a second time.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.write.mode("overwrite").parquet(table)
+        finally:
+            batch.unpersist()
 
     return write
 
