@@ -18,6 +18,7 @@ from meterline.operators.profiling import (
     duration_by_passengers,
     duration_by_weekday,
     duration_summary,
+    trip_quality_audit,
 )
 from meterline.operators.reports import (
     destination_income,
@@ -55,6 +56,7 @@ __all__ = [
     "tip_distribution",
     "top_by",
     "top_routes",
+    "trip_quality_audit",
     "weekday_income",
     "with_duration_classes",
     "with_quadrants",

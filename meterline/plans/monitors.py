@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.session import table_path, use_utc
 from meterline.sources import read_message_stream, read_table, single_file_glob
 from meterline.streaming import monitors as mon
-from meterline.streaming.decode import decode_audit, decode_events
+from meterline.streaming.decode import decode_audit, decode_events, delivery_audit, lateness_profile
 from meterline.streaming.runner import StreamRun, complete_result, final_updates, run_until_caught_up
 
 MESSAGES = "news_messages"
@@ -107,3 +107,17 @@ def article_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessions_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active sessions per location in each 5-minute window."""
     return mon.sessions_per_window(events_batch(spark, tables_dir), "5 minutes")
+
+
+def message_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, distinct payloads and re-deliveries: how much the monitors' counts include
+    messages the broker delivered more than once."""
+    use_utc(spark)
+    return delivery_audit(read_table(spark, tables_dir, MESSAGES))
+
+
+def event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per arrival-delay class (receive time minus event time), to choose the monitors'
+    watermark delays from the data."""
+    use_utc(spark)
+    return lateness_profile(read_table(spark, tables_dir, MESSAGES))

@@ -148,3 +148,9 @@ def csv_route_report(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """The route report end to end from trip CSV lines, stored as one CSV."""
     report = ops.route_counts(ops.with_quadrants(load_csv_trips(spark, tables_dir)))
     return store(spark, report, ROUTE_REPORT_SCHEMA, "csv_route_report", output_dir)
+
+
+def trip_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips hit by each data-quality rule (NULLs, zero coordinates, impossible times and
+    amounts), to judge how much of the uncleaned reports rests on dirty records."""
+    return ops.trip_quality_audit(load_trips(spark, tables_dir))

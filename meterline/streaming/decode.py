@@ -21,8 +21,15 @@ def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
     parse, where a plain projection would let the optimizer copy the JSON parse into each pushed-down
     predicate and parse every message several times.
     """
-    parsed = messages.select(F.inline(F.array(parse_event_json(message_text(value)))))
-    return parsed.select(*EVENT_FIELDS).withColumn("event_time", iso_event_time("timestamp"))
+    return decode_events_with(messages, value)
+
+
+def decode_events_with(messages: DataFrame, value: str = "value", *carry: str) -> DataFrame:
+    """:func:`decode_events`, carrying extra message columns (such as the receive time) along."""
+    row = F.struct(*[F.col(c) for c in carry], parse_event_json(message_text(value)).alias("_e"))
+    parsed = messages.select(F.inline(F.array(row)))
+    fields = parsed.select(*carry, *[F.col("_e")[name].alias(name) for name in EVENT_FIELDS])
+    return fields.withColumn("event_time", iso_event_time("timestamp"))
 
 
 def with_event_time(events: DataFrame, text: str = "timestamp") -> DataFrame:
@@ -54,3 +61,45 @@ def decode_audit(messages: DataFrame, value: str = "value") -> DataFrame:
     counts = tagged.agg(*[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES])
     stack_args = ", ".join(f"'{o}', `{o}`" for o in OUTCOMES)
     return counts.select(F.expr(f"stack({len(OUTCOMES)}, {stack_args}) AS (outcome, messages)"))
+
+
+# Arrival delay classes (broker receive time minus event time), upper bounds in seconds.
+LATENESS_CLASSES = (("0-1 min", 60), ("1-10 min", 600), ("10-60 min", 3600), ("1-24 h", 86400))
+
+
+def delivery_audit(messages: DataFrame) -> DataFrame:
+    """One row: messages, distinct (key, value) payloads, re-deliveries (messages beyond the first
+    of each payload) and payloads delivered more than once.
+
+    Counting per payload is a grouped aggregate with map-side combine, so a payload re-sent many
+    times stays one buffer per task.
+    """
+    per_payload = messages.groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_payload.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("messages"),
+        F.count(F.lit(1)).alias("distinct_payloads"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_deliveries"),
+        F.count_if(F.col("_n") > 1).alias("payloads_repeated"),
+    )
+
+
+def lateness_profile(messages: DataFrame, value: str = "value", received: str = "timestamp") -> DataFrame:
+    """Messages per arrival-delay class, to choose watermark delays.
+
+    The delay is the broker receive time minus the event time. Classes: 'no_event_time', 'early'
+    (event time after receipt), the classes of LATENESS_CLASSES and '1 day or more'; every class is
+    present (0 allowed) and the counts sum to the message count.
+    """
+    events = decode_events_with(messages.withColumnRenamed(received, "_received"), value, "_received")
+    delay = F.unix_micros("_received") - F.unix_micros("event_time")
+    label = F.when(F.col("event_time").isNull(), F.lit("no_event_time")).when(delay < 0, F.lit("early"))
+    for name, seconds in LATENESS_CLASSES:
+        label = label.when(delay < seconds * 1_000_000, F.lit(name))
+    label = label.otherwise(F.lit("1 day or more"))
+    names = ["no_event_time", "early", *[n for n, _ in LATENESS_CLASSES], "1 day or more"]
+    tagged = events.select(label.alias("_class"))
+    counts = tagged.agg(*[F.count_if(F.col("_class") == F.lit(n)).alias(f"_c{i}") for i, n in enumerate(names)])
+    stack = ", ".join(f"{i + 1}, '{n}', `_c{i}`" for i, n in enumerate(names))
+    return counts.select(F.expr(f"stack({len(names)}, {stack}) AS (position, lateness, messages)")).select(
+        F.col("position").cast("int").alias("position"), "lateness", "messages"
+    )
