@@ -1,8 +1,9 @@
 """One-pass model metrics as DataFrames.
 
 Regression and classification metrics are single aggregates over the scored rows. The ROC area is
-computed from at most ``bins`` score bins: quantile edges come from one mergeable sketch, rows are
-bucketed on the executors, and only the per-bin counts (bounded by ``bins``) are ordered.
+computed from at most ``bins`` score bins: quantile edges come from KLL sketches merged in two
+levels, rows are bucketed on the executors, and only the per-bin counts (bounded by ``bins``) are
+ordered.
 """
 
 from __future__ import annotations
@@ -80,8 +81,32 @@ def positive_score(probability: str = "probability") -> Column:
     return vector_to_array(F.col(probability))[1]
 
 
-def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_long_trip", bins: int = 1000,
-            accuracy: int = 100000) -> DataFrame:
+# Size of the sketches that place the bin edges, and how many reducers merge the per-task sketches
+# before the last merge.
+EDGE_SKETCH_K = 4096
+EDGE_MERGE_SPREAD = 256
+
+
+def score_bin_edges(data: DataFrame, score: str, bins: int) -> list[float]:
+    """Approximately equal-frequency bin edges of a score (at most ``bins - 1`` doubles).
+
+    Each task builds one KLL sketch of its scores; a first merge runs on up to EDGE_MERGE_SPREAD
+    reducers and only their results meet in the last merge, so no task receives one sketch per map
+    task. The edges only decide which scores share a bin: every row is still counted.
+    """
+    fractions = [i / bins for i in range(1, bins)]
+    per_task = data.select(F.col(score), (F.spark_partition_id() % EDGE_MERGE_SPREAD).alias("_spread"))
+    partial = per_task.groupBy("_spread").agg(F.kll_sketch_agg_double(score, EDGE_SKETCH_K).alias("_sketch"))
+    merged = partial.agg(F.kll_merge_agg_double("_sketch").alias("_sketch"))
+    row = merged.select(
+        F.when(F.col("_sketch").isNotNull(),
+               F.kll_sketch_get_quantile_double("_sketch", F.array(*[F.lit(f) for f in fractions]))).alias("e")
+    ).first()
+    values = row["e"] if row is not None and row["e"] is not None else []
+    return sorted({float(e) for e in values if e is not None and e == e})
+
+
+def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_long_trip", bins: int = 1000) -> DataFrame:
     """One row: rows and the area under the ROC curve of ``score`` for label 1.0.
 
     Scores are grouped into at most ``bins`` quantile bins; within a bin positives and negatives
@@ -94,9 +119,7 @@ def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_l
     data = scored.select(s.cast("double").alias("_s"), F.col(label).cast("double").alias("_y")).where(
         F.col("_s").isNotNull() & F.col("_y").isNotNull()
     )
-    fractions = [i / bins for i in range(1, bins)]
-    edges_row = data.agg(F.percentile_approx("_s", fractions, accuracy).alias("e")).first()
-    edges = sorted({float(e) for e in (edges_row["e"] or []) if e == e})
+    edges = score_bin_edges(data, "_s", bins)
     splits = [float("-inf"), *(edges or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(data)
     per_bin = bucketed.groupBy("_b").agg(

@@ -3,8 +3,8 @@
 Every report is one grouped aggregate over enriched trips. Spark runs each as a partial
 (map-side) aggregate, a shuffle of one small buffer per group and task, and a final merge, so a
 group holding a large share of the trips (the airport quadrant) costs no more than any other.
-Approximate quantiles use one sketch per group; exact quantiles are computed from per-value counts
-that are range-partitioned, so no group is ever gathered in one task.
+Quantiles are computed exactly from per-value counts that are range-partitioned, so no group is
+ever gathered in one task; a percentile_approx sketch is available for small inputs.
 """
 
 from __future__ import annotations
@@ -16,9 +16,19 @@ from meterline.functions.calendar import weekday_position
 from meterline.functions.geo import QUADRANT_LABELS
 from meterline.operators.quantiles import with_exact_quantiles
 
-# Relative rank error of the approximate quantiles is 1 / accuracy.
+# Relative rank error of the sketch quantiles is 1 / accuracy.
 DEFAULT_ACCURACY = 10000
 
+# Quantile methods: "distributed" is exact and never gathers a group in one task; "sketch" is
+# percentile_approx, one mergeable sketch per map task and group, all merged in one reducer per
+# group, which suits small inputs only.
+QUANTILE_METHODS = ("distributed", "sketch")
+
+
+def _check_method(method: str) -> None:
+    if method not in QUANTILE_METHODS:
+        raise ValueError(f"unknown quantile method {method!r}; use one of {QUANTILE_METHODS}")
+
 
 def top_by(report: DataFrame, measure: str, keys: list[str] | tuple[str, ...], k: int | None = None,
            nulls_last: bool = True) -> DataFrame:
@@ -75,15 +85,17 @@ def _approx_quartiles(value: str, accuracy: int) -> Column:
     return F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
 
 
-def weekday_income(enriched: DataFrame, accuracy: int = DEFAULT_ACCURACY, exact: bool = False) -> DataFrame:
+def weekday_income(enriched: DataFrame, method: str = "distributed", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Per pickup weekday: trip_count, avg_income and quartiles of total_amount, Monday first.
 
-    ``exact=False`` uses one quantile sketch for all three quartiles (rank error at most
-    n / accuracy); ``exact=True`` returns the exact values, computed fully distributed
-    (:mod:`meterline.operators.quantiles`).
+    The quartiles are observed values. ``method="distributed"`` returns the exact ones (rank
+    ceil(p*n)), which also meets any approximation bound, computed without gathering a weekday in
+    one task (:mod:`meterline.operators.quantiles`); ``method="sketch"`` uses one
+    ``percentile_approx`` sketch for all three (rank error at most n / accuracy).
     """
+    _check_method(method)
     measures = [F.count(F.lit(1)).alias("trip_count"), F.avg("total_amount").alias("avg_income")]
-    if exact:
+    if method == "distributed":
         agg = with_exact_quantiles(enriched.groupBy("day_of_week").agg(*measures), enriched, ["day_of_week"],
                                    "total_amount", [0.25, 0.5, 0.75])
     else:
@@ -105,16 +117,18 @@ def destination_income(enriched: DataFrame) -> DataFrame:
     return top_by(agg, "total_income", ["dropoff_quadrant"])
 
 
-def hourly_pickups(trips: DataFrame, accuracy: int = DEFAULT_ACCURACY, exact: bool = False,
+def hourly_pickups(trips: DataFrame, method: str = "distributed", accuracy: int = DEFAULT_ACCURACY,
                    ts: str = "tpep_pickup_datetime") -> DataFrame:
     """Per pickup hour: pickups with a known vendor, 90th percentile of distance, price deviation.
 
     ``pickup_count`` counts rows with a non-NULL VendorID; the other two measures use every row of
-    the hour. Busiest hour first, ties by hour.
+    the hour. Busiest hour first, ties by hour. ``method`` chooses the percentile computation as in
+    :func:`weekday_income`.
     """
+    _check_method(method)
     hourly = trips.withColumn("pickup_hour", F.hour(ts))
     measures = [F.count("VendorID").alias("pickup_count"), F.stddev_samp("total_amount").alias("price_stddev")]
-    if exact:
+    if method == "distributed":
         agg = with_exact_quantiles(hourly.groupBy("pickup_hour").agg(*measures), hourly, ["pickup_hour"],
                                    "trip_distance", [0.9])
     else:

@@ -53,7 +53,11 @@ def route_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def weekday_income_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trip count, mean income and approximate income quartiles per weekday, Monday first, stored."""
+    """Trip count, mean income and income quartiles per weekday, Monday first, stored.
+
+    The quartiles must be observed values within n/10000 ranks of the exact ones; the distributed
+    exact computation meets that with no error and scales better than per-task sketches.
+    """
     report = ops.weekday_income(ops.with_weekday_name(load_trips(spark, tables_dir)))
     return store(spark, report, WEEKDAY_INCOME_SCHEMA, "weekday_income_report", output_dir)
 
@@ -110,12 +114,12 @@ def trip_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 
 def weekday_income_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekday income report with exact quartiles."""
-    return ops.weekday_income(ops.with_weekday_name(load_trips(spark, tables_dir)), exact=True)
+    return ops.weekday_income(ops.with_weekday_name(load_trips(spark, tables_dir)), method="distributed")
 
 
 def hourly_pickups_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly pickup report with an exact 90th percentile of distance."""
-    return ops.hourly_pickups(load_trips(spark, tables_dir), exact=True)
+    return ops.hourly_pickups(load_trips(spark, tables_dir), method="distributed")
 
 
 def cleaned_tip_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

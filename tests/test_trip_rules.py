@@ -121,10 +121,11 @@ def test_hourly_pickups_counts_known_vendors_only(spark):
         ],
         TRIP_SCHEMA,
     )
-    row = ops.hourly_pickups(trips).first()
-    assert row["pickup_hour"] == 8 and row["pickup_count"] == 2
-    assert row["distance_p90"] == 9.0
-    assert row["price_stddev"] == pytest.approx(2.0)
+    for method in ("distributed", "sketch"):
+        row = ops.hourly_pickups(trips, method=method).first()
+        assert row["pickup_hour"] == 8 and row["pickup_count"] == 2
+        assert row["distance_p90"] == 9.0
+        assert row["price_stddev"] == pytest.approx(2.0)
 
 
 def test_tip_distribution_ratio_skips_zero_fares(spark):
@@ -165,8 +166,8 @@ def test_exact_median_is_an_observed_value(spark):
     trips = spark.createDataFrame(
         [_typed_trip(tpep_pickup_datetime=t, total_amount=v) for v in (1.0, 2.0, 3.0, 10.0)], TRIP_SCHEMA
     )
-    for exact in (True, False):
-        row = ops.weekday_income(ops.with_weekday_name(trips), exact=exact).first()
+    for method in ("distributed", "sketch"):
+        row = ops.weekday_income(ops.with_weekday_name(trips), method=method).first()
         assert (row["income_q1"], row["income_median"], row["income_q3"]) == (1.0, 2.0, 3.0)
 
 
