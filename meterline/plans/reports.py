@@ -5,8 +5,8 @@ and, where the report is meant to be stored, writes it as a single CSV file and
 rows read back. Reading back the small stored file means the aggregate runs exactly once, and the
 caller sees precisely what was written.
 
-``output_dir`` names the report folder, which the write replaces; by default each run gets a new
-folder under the session's shared work folder.
+``output_dir`` names the report folder; an existing one is replaced only with ``replace=True``. By
+default each run writes a new folder under the session's shared work folder.
 """
 
 from __future__ import annotations
@@ -39,45 +39,51 @@ def load_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.enrich_trips(load_trips(spark, tables_dir))
 
 
-def store(spark: SparkSession, report: DataFrame, schema, name: str, output_dir: str | None = None) -> DataFrame:
+def store(spark: SparkSession, report: DataFrame, schema, name: str, output_dir: str | None = None,
+          replace: bool = False) -> DataFrame:
     """Write a report as one CSV file and return it read back with its schema, in stored order."""
     path = output_dir or new_work_path(spark, name)
-    write_report(report, path)
+    write_report(report, path, replace=replace or output_dir is None)
     return read_report(spark, path, schema)
 
 
-def route_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def route_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                 replace: bool = False) -> DataFrame:
     """Trips per pickup-to-drop-off quadrant route, busiest first, stored as one CSV."""
     report = ops.route_counts(ops.with_quadrants(load_trips(spark, tables_dir)))
-    return store(spark, report, ROUTE_REPORT_SCHEMA, "route_report", output_dir)
+    return store(spark, report, ROUTE_REPORT_SCHEMA, "route_report", output_dir, replace)
 
 
-def weekday_income_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekday_income_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          replace: bool = False) -> DataFrame:
     """Trip count, mean income and income quartiles per weekday, Monday first, stored.
 
     The quartiles must be observed values within n/10000 ranks of the exact ones; the distributed
     exact computation meets that with no error and scales better than per-task sketches.
     """
     report = ops.weekday_income(ops.with_weekday_name(load_trips(spark, tables_dir)))
-    return store(spark, report, WEEKDAY_INCOME_SCHEMA, "weekday_income_report", output_dir)
+    return store(spark, report, WEEKDAY_INCOME_SCHEMA, "weekday_income_report", output_dir, replace)
 
 
-def destination_income_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def destination_income_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                              replace: bool = False) -> DataFrame:
     """Total income per drop-off quadrant, largest first, stored."""
     report = ops.destination_income(ops.with_quadrants(load_trips(spark, tables_dir)))
-    return store(spark, report, DESTINATION_INCOME_SCHEMA, "destination_income_report", output_dir)
+    return store(spark, report, DESTINATION_INCOME_SCHEMA, "destination_income_report", output_dir, replace)
 
 
-def hourly_pickups_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_pickups_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          replace: bool = False) -> DataFrame:
     """Known-vendor pickups, distance p90 and price deviation per hour, busiest first, stored."""
     report = ops.hourly_pickups(load_trips(spark, tables_dir))
-    return store(spark, report, HOURLY_PICKUPS_SCHEMA, "hourly_pickups_report", output_dir)
+    return store(spark, report, HOURLY_PICKUPS_SCHEMA, "hourly_pickups_report", output_dir, replace)
 
 
-def tip_distribution_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def tip_distribution_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            replace: bool = False) -> DataFrame:
     """Tip statistics per drop-off quadrant, highest mean tip first, stored."""
     report = ops.tip_distribution(ops.with_quadrants(load_trips(spark, tables_dir)))
-    return store(spark, report, TIP_DISTRIBUTION_SCHEMA, "tip_distribution_report", output_dir)
+    return store(spark, report, TIP_DISTRIBUTION_SCHEMA, "tip_distribution_report", output_dir, replace)
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,10 +154,11 @@ def raw_trip_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_trips_from_lines(read_table(spark, tables_dir, CSV_LINES))
 
 
-def csv_route_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_route_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     replace: bool = False) -> DataFrame:
     """The route report end to end from trip CSV lines, stored as one CSV."""
     report = ops.route_counts(ops.with_quadrants(load_csv_trips(spark, tables_dir)))
-    return store(spark, report, ROUTE_REPORT_SCHEMA, "csv_route_report", output_dir)
+    return store(spark, report, ROUTE_REPORT_SCHEMA, "csv_route_report", output_dir, replace)
 
 
 def trip_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_report(report: DataFrame, path: str) -> str:
-    """Replace ``path`` with one CSV file holding the report's rows, in order, with a header.
+def write_report(report: DataFrame, path: str, replace: bool = False) -> str:
+    """Write one CSV file holding the report's rows, in order, with a header, into folder ``path``.
 
+    With ``replace=True`` an existing folder is replaced; otherwise an existing folder is an error.
     ``coalesce(1)`` after the sort concatenates the sorted partitions in order, so the file keeps
     the report's row order without a second shuffle.
     """
-    report.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    mode = "overwrite" if replace else "errorifexists"
+    report.coalesce(1).write.mode(mode).option("header", "true").csv(path)
     return path
 
 

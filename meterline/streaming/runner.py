@@ -87,6 +87,20 @@ def start_monitor(result: DataFrame, mode: str, run: StreamRun, trigger: str = "
     return stream.start()
 
 
+def write_stream(result: DataFrame, mode: str, sink: str = "console", checkpoint: str | None = None,
+                 processing_time: str | None = None, **options: str) -> StreamingQuery:
+    """Start a monitor on any built-in sink (console, memory, kafka, files) with the default trigger
+    or a processing-time trigger; pass ``checkpoint`` so a restart resumes offsets and state."""
+    stream = result.writeStream.outputMode(mode).format(sink)
+    if checkpoint:
+        stream = stream.option("checkpointLocation", checkpoint)
+    for key, value in options.items():
+        stream = stream.option(key, value)
+    if processing_time:
+        stream = stream.trigger(processingTime=processing_time)
+    return stream.start()
+
+
 def run_until_caught_up(result: DataFrame, mode: str, run: StreamRun, query_name: str | None = None) -> StreamRun:
     """Run a monitor with an available-now trigger and wait until it has consumed its input."""
     query = start_monitor(result, mode, run, "availableNow", query_name=query_name)

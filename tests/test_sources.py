@@ -119,3 +119,13 @@ def test_generated_trips_do_not_depend_on_partitioning(spark):
     assert shares[1] == pytest.approx(0.40, abs=0.04)
     months = {r[0] for r in ops.parse_trip_times(one).select(F.month("pickup_datetime")).distinct().collect()}
     assert months == {3}
+
+
+def test_report_folder_is_replaced_only_on_request(spark, scratch):
+    report = spark.createDataFrame([("NE", "NE", 1)], ROUTE_REPORT_SCHEMA)
+    path = write_report(report, os.path.join(scratch, "once"))
+    with pytest.raises(Exception):
+        write_report(report, path)
+    newer = spark.createDataFrame([("SW", "NE", 2)], ROUTE_REPORT_SCHEMA)
+    write_report(newer, path, replace=True)
+    assert read_report(spark, path, ROUTE_REPORT_SCHEMA).collect() == newer.collect()
