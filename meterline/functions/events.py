@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.schemas import EVENT_SCHEMA
 
@@ -31,6 +32,21 @@ def parse_event_json(text) -> Column:
     return F.from_json(_col(text), EVENT_SCHEMA)
 
 
+CORRUPT_FIELD = "_corrupt_record"
+_CHECKED_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField(CORRUPT_FIELD, StringType(), True)])
+
+
+def parse_event_json_checked(text) -> Column:
+    """:func:`parse_event_json` plus ``_corrupt_record``, which holds the text when it is not valid
+    JSON or is JSON of another kind (array, number, string, null); NULL for a parsed object."""
+    return F.from_json(_col(text), _CHECKED_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def starts_like_object(text) -> Column:
+    """True when the first non-blank character is '{'."""
+    return _col(text).rlike(r"^\s*\{")
+
+
 def is_json_object(text) -> Column:
     """True when the text parses as one JSON object ('{}' included), false otherwise, NULL for NULL."""
     t = _col(text)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.events import is_json_object, iso_event_time, message_text, parse_event_json
+from meterline.functions.events import (
+    CORRUPT_FIELD,
+    iso_event_time,
+    message_text,
+    parse_event_json,
+    parse_event_json_checked,
+    starts_like_object,
+)
 from meterline.schemas import EVENT_FIELDS
 
 # Decoding outcomes, in report order.
@@ -45,19 +52,26 @@ def filter_category(events: DataFrame, category: str = "finance") -> DataFrame:
 def decode_audit(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages per decoding outcome, all four outcomes present (0 allowed).
 
-    One global aggregate of four conditional counts, then ``stack`` into rows: a single pass with
-    no shuffle of keys.
+    Each message is parsed once: text starting with '{' that the parser does not flag as corrupt
+    is a JSON object ('{}' included); arrays, null, numbers, junk and truncated text are not. One
+    global aggregate of four conditional counts, then ``stack`` into rows: a single pass with no
+    shuffle of keys.
     """
     text = message_text(value)
-    parsed = parse_event_json(text)
-    timed = iso_event_time(parsed["timestamp"])
+    row = F.struct(
+        F.col(value).isNull().alias("_null"),
+        starts_like_object(text).alias("_brace"),
+        parse_event_json_checked(text).alias("_e"),
+    )
+    parsed = messages.select(F.inline(F.array(row)))
+    is_object = F.col("_brace") & F.col("_e")[CORRUPT_FIELD].isNull()
     outcome = (
-        F.when(F.col(value).isNull(), F.lit(OUTCOMES[0]))
-        .when(~is_json_object(text), F.lit(OUTCOMES[1]))
-        .when(timed.isNull(), F.lit(OUTCOMES[2]))
+        F.when(F.col("_null"), F.lit(OUTCOMES[0]))
+        .when(~is_object, F.lit(OUTCOMES[1]))
+        .when(iso_event_time(F.col("_e")["timestamp"]).isNull(), F.lit(OUTCOMES[2]))
         .otherwise(F.lit(OUTCOMES[3]))
     )
-    tagged = messages.select(outcome.alias("outcome"))
+    tagged = parsed.select(outcome.alias("outcome"))
     counts = tagged.agg(*[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES])
     stack_args = ", ".join(f"'{o}', `{o}`" for o in OUTCOMES)
     return counts.select(F.expr(f"stack({len(OUTCOMES)}, {stack_args}) AS (outcome, messages)"))
