@@ -88,10 +88,12 @@ def start_monitor(result: DataFrame, mode: str, run: StreamRun, trigger: str = "
 
 
 def write_stream(result: DataFrame, mode: str, sink: str = "console", checkpoint: str | None = None,
-                 processing_time: str | None = None, **options: str) -> StreamingQuery:
+                 processing_time: str | None = None, query_name: str | None = None, **options: str) -> StreamingQuery:
     """Start a monitor on any built-in sink (console, memory, kafka, files) with the default trigger
     or a processing-time trigger; pass ``checkpoint`` so a restart resumes offsets and state."""
     stream = result.writeStream.outputMode(mode).format(sink)
+    if query_name:
+        stream = stream.queryName(query_name)
     if checkpoint:
         stream = stream.option("checkpointLocation", checkpoint)
     for key, value in options.items():

@@ -168,3 +168,17 @@ def test_stream_and_batch_agree_on_the_table(spark, sf0001):
     streamed = {tuple(r) for r in jobs.device_usage_monitor(spark, sf0001).collect()}
     batch = {tuple(r) for r in mon.device_usage(jobs.events_batch(spark, sf0001)).collect()}
     assert streamed == batch
+
+
+def test_any_sink_with_a_checkpoint(spark, scratch):
+    from meterline.streaming.runner import write_stream
+
+    replay = Replay(spark, os.path.join(scratch, "landing"))
+    replay.add([_view("2025-11-03T12:00:10Z", device="tablet"), _view("2025-11-03T12:00:11Z", device="tablet")])
+    query = write_stream(mon.device_usage(replay.events()), "complete", sink="memory",
+                         checkpoint=os.path.join(scratch, "checkpoint"), query_name="device_usage_test")
+    try:
+        query.processAllAvailable()
+        assert {tuple(r) for r in spark.table("device_usage_test").collect()} == {("tablet", 2)}
+    finally:
+        query.stop()
