@@ -72,3 +72,24 @@ def feature_table(model: PipelineModel, prepared: DataFrame) -> DataFrame:
         DURATION_LABEL,
         LONG_TRIP_LABEL,
     )
+
+
+def index_categories(df: DataFrame, cols: list[str] | tuple[str, ...] = (CATEGORICAL,)) -> DataFrame:
+    """Add ``<col>_index`` for each column: 0 for the most frequent label, ties alphabetical, labels
+    unseen when fitting get the next index. Fitted on ``df`` itself (one counting pass)."""
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep",
+                              stringOrderType="frequencyDesc") for c in cols]
+    return Pipeline(stages=indexers).fit(df).transform(df)
+
+
+def encode_categories(indexed: DataFrame, cols: list[str] | tuple[str, ...] = (CATEGORICAL,)) -> DataFrame:
+    """Add the one-hot vector ``<col>_encoded`` for each indexed column; the unseen-label slot is
+    dropped, so an unseen label encodes as all zeros."""
+    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in cols], outputCols=[f"{c}_encoded" for c in cols],
+                            dropLast=True)
+    return encoder.fit(indexed).transform(indexed)
+
+
+def assemble_features(df: DataFrame, cols: list[str] | tuple[str, ...] = (*NUMERIC_FEATURES, ENCODED_COL)) -> DataFrame:
+    """Join numeric columns and vectors into ``features``; rows holding NULL or NaN are dropped."""
+    return VectorAssembler(inputCols=list(cols), outputCol=FEATURES_COL, handleInvalid="skip").transform(df)

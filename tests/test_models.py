@@ -157,3 +157,14 @@ def test_batch_scoring_uses_typed_times(spark, sf0001):
     first = rows[0]
     minutes = (first["tpep_dropoff_datetime"] - first["tpep_pickup_datetime"]) / dt.timedelta(minutes=1)
     assert first["actual_minutes"] == pytest.approx(minutes)
+
+
+def test_stepwise_features_match_the_pipeline(spark, sf0001):
+    from meterline.ml.features import assemble_features, encode_categories, index_categories
+
+    prepared = prepared_trips(spark, sf0001)
+    stepwise = assemble_features(encode_categories(index_categories(prepared)))
+    piped = fit_features(prepared).transform(prepared)
+    a = sorted(tuple(r["features"].toArray()) for r in stepwise.select("features").collect())
+    b = sorted(tuple(r["features"].toArray()) for r in piped.select("features").collect())
+    assert a == b
