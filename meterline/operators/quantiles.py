@@ -6,8 +6,8 @@ The value at rank ceil(p * n) (rank 1 when p * n < 1) of each group's n non-NULL
    collapse before the shuffle and a hot group spreads over every reducer by value;
 2. range-partition those counts by (group, value) – a group larger than one partition is split
    over several consecutive partitions;
-3. total the counts per (partition, group) – at most partitions x groups rows, broadcast – and
-   turn them into each partition's starting rank within its group;
+3. total the counts per (partition, group) – at most partitions + groups - 1 rows, since a range
+   partition holds consecutive groups – and turn them into each partition's starting rank;
 4. run a cumulative count inside each (partition, group) slice and keep the rows whose rank range
    covers a target rank.
 
@@ -60,7 +60,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[
     running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = slices.withColumn("_upto", F.sum("_c").over(running))
     offsets, offset_keys = _renamed(offsets, ["_pid", *keys], "_o")
-    located = ranked.join(F.broadcast(offsets), _null_safe(["_pid", *keys], offset_keys), "inner").drop(*offset_keys)
+    # The offsets hold at most partitions + groups - 1 rows; adaptive execution broadcasts them once
+    # their measured size is below its threshold and joins them by shuffle otherwise.
+    located = ranked.join(offsets, _null_safe(["_pid", *keys], offset_keys), "inner").drop(*offset_keys)
 
     last = F.col("_start") + F.col("_upto")
     first = last - F.col("_c") + 1
