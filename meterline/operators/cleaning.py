@@ -44,25 +44,20 @@ MEDIUM_MINUTES = 30.0
 LONG_TRIP_MINUTES = 20.0
 
 
-def fenced(df: DataFrame) -> DataFrame:
-    """The same rows behind a one-element ``inline``, so later filters are not pushed below it.
+def parse_trip_times(raw: DataFrame, pattern: str = TRIP_TIME_PATTERN) -> DataFrame:
+    """Add ``pickup_datetime`` and ``dropoff_datetime`` parsed from the raw text with an exact pattern.
 
-    Catalyst pushes a filter through a projection by copying the projected expressions into the
-    predicate; for parsed columns that means parsing again for every conjunct. Behind the fence the
-    parse runs once per row.
+    The two parsed times come out of a one-element ``inline``. Catalyst pushes a filter through a
+    plain projection by copying the projected expressions into the predicate, which would parse the
+    text again for every conjunct on the times; a filter cannot move below the generator, so the
+    parse runs once per row. Filters on the other columns still reach the scan, and unused columns
+    are still pruned from it.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
-def parse_trip_times(raw: DataFrame, pattern: str = TRIP_TIME_PATTERN) -> DataFrame:
-    """Add ``pickup_datetime`` and ``dropoff_datetime`` parsed from the raw text with an exact pattern."""
-    parsed = raw.withColumns(
-        {
-            "pickup_datetime": parse_trip_time("tpep_pickup_datetime", pattern),
-            "dropoff_datetime": parse_trip_time("tpep_dropoff_datetime", pattern),
-        }
+    times = F.struct(
+        parse_trip_time("tpep_pickup_datetime", pattern).alias("pickup_datetime"),
+        parse_trip_time("tpep_dropoff_datetime", pattern).alias("dropoff_datetime"),
     )
-    return fenced(parsed)
+    return raw.select("*", F.inline(F.array(times)))
 
 
 def typed_trip_times(trips: DataFrame) -> DataFrame:

@@ -74,3 +74,12 @@ def test_exact_quantiles_do_not_gather_groups(spark, sf0001, capsys):
     assert "rangepartitioning" in plan.lower()
     assert "percentile" not in plan.lower()
     assert "SinglePartition" not in plan
+
+
+def test_trip_times_are_parsed_once_and_unused_columns_pruned(spark, sf0001, capsys):
+    plan = _plan(trips.duration_by_hour(spark, sf0001), capsys)
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "VendorID" not in schema and "fare_amount" not in schema and "total_amount" not in schema
+    nodes = plan.split("\n\n(")[1:]
+    parsing = [n.split("\n")[0] for n in nodes if "gettimestamp(" in n or "to_timestamp(" in n]
+    assert len(parsing) == 1 and "Generate" in parsing[0]
