@@ -59,9 +59,10 @@ def test_headers_skipped_per_file(spark):
     assert trips_from_lines(lines).count() == 3
 
 
-def test_files_and_lines_read_alike(spark, sf001, scratch):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_files_and_lines_read_alike(spark, request, scratch, tables):
     """Writing the CSV lines out as files and scanning them gives the same trips as parsing the lines."""
-    lines = read_table(spark, sf001, "trip_csv_lines")
+    lines = read_table(spark, request.getfixturevalue(tables), "trip_csv_lines")
     folder = os.path.join(scratch, "csv")
     os.makedirs(folder)
     for name, group in lines.toPandas().sort_values("line_number").groupby("file_name"):
