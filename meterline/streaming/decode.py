@@ -85,10 +85,13 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     """One row: messages, distinct (key, value) payloads, re-deliveries (messages beyond the first
     of each payload) and payloads delivered more than once.
 
-    Counting per payload is a grouped aggregate with map-side combine, so a payload re-sent many
-    times stays one buffer per task.
+    Payloads are grouped by key and the SHA-256 digest of the value, so the shuffle carries 32 bytes
+    per message instead of the whole JSON text (a 64-bit hash would collide among billions of
+    messages; SHA-256 does not in practice). Counting is a grouped aggregate with map-side combine,
+    so a payload re-sent many times stays one buffer per task.
     """
-    per_payload = messages.groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    digests = messages.select("key", F.sha2(F.col("value"), 256).alias("_digest"))
+    per_payload = digests.groupBy("key", "_digest").agg(F.count(F.lit(1)).alias("_n"))
     return per_payload.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("messages"),
         F.count(F.lit(1)).alias("distinct_payloads"),
