@@ -30,9 +30,6 @@ from meterline.ml.features import (
     feature_table as featured_rows,
     fit_features,
 )
-from meterline.ml.metrics import classification_metrics as classification_summary
-from meterline.ml.metrics import regression_metrics as regression_summary
-from meterline.ml.metrics import roc_auc as roc_summary
 from meterline.ml.split import SPLIT_COL, assign_split, split_sizes, train_test
 from meterline.plans.trips import load_raw_trips, prepared_trips, report_cleaning
 from meterline.schemas import TRIP_COLUMNS
@@ -253,27 +250,6 @@ def batch_duration_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_typed_trips(read_table(spark, tables_dir, TYPED_TRIPS), pipeline, forest)
 
 
-def _stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepared_trips(spark, tables_dir)
-
-
-def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RMSE, MAE and R-squared of the stand-in predictor 3 * distance + 2 over every prepared trip."""
-    scored = _stand_in(spark, tables_dir).withColumn("prediction", F.col("trip_distance") * 3.0 + 2.0)
-    return regression_summary(scored, DURATION_LABEL)
-
-
-def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accuracy and weighted precision / recall / F1 of the stand-in flag calculated_distance > 4."""
-    flag = F.when(F.col("calculated_distance") > 4.0, F.lit(1.0)).otherwise(F.lit(0.0))
-    return classification_summary(_stand_in(spark, tables_dir).withColumn("prediction", flag), LONG_TRIP_LABEL)
-
-
-def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC area of calculated_distance as a long-trip score, from 1000 quantile bins."""
-    return roc_summary(_stand_in(spark, tables_dir), "calculated_distance", LONG_TRIP_LABEL, bins=1000)
-
-
 def duration_model_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole modelling study: clean, profile, featurize, split, train six models, compare them
     and score the what-if scenarios with the duration forest.

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from meterline import operators as ops
-from meterline.plans import models, monitors, reports, trips
+from meterline.plans import monitors, reports, trips
 from meterline.sources import read_table
 from meterline.streaming import monitors as mon
 
@@ -34,8 +34,6 @@ BATCH_JOBS = [
     monitors.article_window_counts,
     monitors.sessions_per_window,
     monitors.event_lateness_profile,
-    models.regression_metrics,
-    models.classification_metrics,
 ]
 
 
