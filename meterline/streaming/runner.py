@@ -58,23 +58,26 @@ def _update_writer(table: str):
     return write
 
 
+def _write_empty(result: DataFrame, mode: str, run: StreamRun) -> None:
+    """Create the result table with no rows, so readers find the schema before any batch ran."""
+    empty = result.sparkSession.createDataFrame([], result.schema)
+    target = run.table if mode == "complete" else f"{run.table}/{BATCH_COLUMN}=-1"
+    empty.write.mode("ignore").parquet(target)
+
+
 def start_monitor(result: DataFrame, mode: str, run: StreamRun, trigger: str = "availableNow",
                   processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start a streaming monitor writing into ``run.table``.
 
     ``trigger="availableNow"`` consumes what is available and stops (batch-like replays and
-    catch-up runs); ``trigger="processingTime"`` runs continuously every ``processing_time``.
+    catch-up runs); ``trigger="processingTime"`` runs continuously every ``processing_time``, and
+    its table exists (empty) from the start.
     """
     if mode not in ("complete", "update"):
         raise ValueError(f"unsupported output mode {mode!r}")
-    spark = result.sparkSession
-    empty = spark.createDataFrame([], result.schema)
-    if mode == "complete":
-        writer = _complete_writer(run.table)
-        empty.write.mode("ignore").parquet(run.table)
-    else:
-        writer = _update_writer(run.table)
-        empty.write.mode("ignore").parquet(f"{run.table}/{BATCH_COLUMN}=-1")
+    writer = _complete_writer(run.table) if mode == "complete" else _update_writer(run.table)
+    if trigger == "processingTime":
+        _write_empty(result, mode, run)
     stream = result.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", run.checkpoint)
     if query_name:
         stream = stream.queryName(query_name)
@@ -109,6 +112,8 @@ def run_until_caught_up(result: DataFrame, mode: str, run: StreamRun, query_name
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+    if not any(p.get("numInputRows", 0) or p.get("batchId", -1) >= 0 for p in query.recentProgress):
+        _write_empty(result, mode, run)
     return run
 
 
