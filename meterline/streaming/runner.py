@@ -38,8 +38,9 @@ class StreamRun:
         return cls(table=f"{base}/result", checkpoint=f"{base}/checkpoint")
 
 
-def _complete_writer(table: str):
+def _complete_writer(table: str, written: list):
     def write(batch: DataFrame, batch_id: int) -> None:
+        written.append(batch_id)
         # A sorted result is written through a range exchange whose sampling pass would otherwise
         # recompute the micro-batch (parse, state update) a second time.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,8 +52,9 @@ def _complete_writer(table: str):
     return write
 
 
-def _update_writer(table: str):
+def _update_writer(table: str, written: list):
     def write(batch: DataFrame, batch_id: int) -> None:
+        written.append(batch_id)
         batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
     return write
@@ -66,16 +68,18 @@ def _write_empty(result: DataFrame, mode: str, run: StreamRun) -> None:
 
 
 def start_monitor(result: DataFrame, mode: str, run: StreamRun, trigger: str = "availableNow",
-                  processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, query_name: str | None = None,
+                  written: list | None = None) -> StreamingQuery:
     """Start a streaming monitor writing into ``run.table``.
 
     ``trigger="availableNow"`` consumes what is available and stops (batch-like replays and
     catch-up runs); ``trigger="processingTime"`` runs continuously every ``processing_time``, and
-    its table exists (empty) from the start.
+    its table exists (empty) from the start. ``written`` collects the ids of the batches written.
     """
     if mode not in ("complete", "update"):
         raise ValueError(f"unsupported output mode {mode!r}")
-    writer = _complete_writer(run.table) if mode == "complete" else _update_writer(run.table)
+    written = [] if written is None else written
+    writer = _complete_writer(run.table, written) if mode == "complete" else _update_writer(run.table, written)
     if trigger == "processingTime":
         _write_empty(result, mode, run)
     stream = result.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", run.checkpoint)
@@ -108,11 +112,12 @@ def write_stream(result: DataFrame, mode: str, sink: str = "console", checkpoint
 
 def run_until_caught_up(result: DataFrame, mode: str, run: StreamRun, query_name: str | None = None) -> StreamRun:
     """Run a monitor with an available-now trigger and wait until it has consumed its input."""
-    query = start_monitor(result, mode, run, "availableNow", query_name=query_name)
+    written: list = []
+    query = start_monitor(result, mode, run, "availableNow", query_name=query_name, written=written)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
-    if not any(p.get("numInputRows", 0) or p.get("batchId", -1) >= 0 for p in query.recentProgress):
+    if not written:
         _write_empty(result, mode, run)
     return run
 

@@ -182,3 +182,15 @@ def test_any_sink_with_a_checkpoint(spark, scratch):
         assert {tuple(r) for r in spark.table("device_usage_test").collect()} == {("tablet", 2)}
     finally:
         query.stop()
+
+
+def test_monitor_over_no_messages_returns_an_empty_table(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    events = jobs.event_stream(spark, path=landing)
+    run = StreamRun(os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint"))
+    result = jobs.active_sessions_stream(events, run)
+    assert result.columns == ["location", "count"] and result.count() == 0
+    alerts = StreamRun(os.path.join(scratch, "alerts"), os.path.join(scratch, "alerts-checkpoint"))
+    run_until_caught_up(mon.bot_users(jobs.event_stream(spark, path=landing)), "update", alerts)
+    assert final_updates(spark, alerts, ["window", "user_id"]).count() == 0
