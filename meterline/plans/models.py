@@ -35,6 +35,7 @@ from meterline.plans.trips import load_raw_trips, prepared_trips, report_cleanin
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import use_utc
 from meterline.sources import read_table
+from meterline.sources.tables import spread_over_cores
 
 log = logging.getLogger("meterline")
 
@@ -67,25 +68,14 @@ def split_prepared(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int =
     return assign_split(prepared, train, seed, key=list(TRIP_COLUMNS))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give iterative training at least one partition per core.
-
-    Model fitting passes over its input once per iteration, so a small input that scans as a
-    single partition would train on one core; one round-robin shuffle spreads it. A large input
-    already has more partitions than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def featured_split(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> FeaturedSplit:
     """Split, fit the features on the training side, and persist both featured sides."""
     columns = list(dict.fromkeys([*TRIP_COLUMNS, *_MODEL_COLUMNS]))
     train_rows, test_rows = train_test(split_prepared(prepared.select(*columns), train, seed))
     pipeline = fit_features(train_rows)
     keep = [FEATURES_COL, DURATION_LABEL, LONG_TRIP_LABEL]
-    ftrain = spread(pipeline.transform(train_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
-    ftest = spread(pipeline.transform(test_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    ftrain = spread_over_cores(pipeline.transform(train_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    ftest = spread_over_cores(pipeline.transform(test_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {"train": ftrain.count(), "test": ftest.count()}
     log.info("featured split: %(train)d training rows, %(test)d test rows", sizes)
     return FeaturedSplit(pipeline, ftrain, ftest, sizes)

@@ -7,6 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.session import table_path
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; filters and projections are pushed into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``; filters and projections are pushed into the scan.
+
+    ``spread=True`` suits CPU-heavy per-row work (JSON parsing): see :func:`spread_over_cores`.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Give the rows at least one partition per core.
+
+    A small table stored as one Parquet row group scans as a single task; CPU-heavy work on it
+    (JSON parsing, iterative model training) would then run on one core. One round-robin shuffle
+    spreads it. An input that already has at least as many partitions as cores, as any large table
+    does, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
