@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -270,3 +271,16 @@ def duration_model_study(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(data.sizes["train"]).cast("long").alias("train_rows"),
         F.lit(scored_scenarios).cast("long").alias("scenarios_scored"),
     )
+
+
+def save_duration_model(pipeline: PipelineModel, forest, path: str) -> str:
+    """Store the fitted feature pipeline and duration forest under ``path`` (a new folder), so
+    later scoring runs load them instead of refitting."""
+    pipeline.write().save(f"{path}/features")
+    forest.write().save(f"{path}/forest")
+    return path
+
+
+def load_duration_model(path: str) -> tuple[PipelineModel, object]:
+    """The feature pipeline and duration forest stored by :func:`save_duration_model`."""
+    return PipelineModel.load(f"{path}/features"), RandomForestRegressionModel.load(f"{path}/forest")

@@ -168,3 +168,17 @@ def test_stepwise_features_match_the_pipeline(spark, sf0001):
     a = sorted(tuple(r["features"].toArray()) for r in stepwise.select("features").collect())
     b = sorted(tuple(r["features"].toArray()) for r in piped.select("features").collect())
     assert a == b
+
+
+def test_stored_duration_model_scores_like_the_fitted_one(spark, sf0001, scratch):
+    import os
+
+    from meterline.sources import read_table
+
+    pipeline, forest, _ = jobs.fit_duration_forest(spark, sf0001)
+    path = jobs.save_duration_model(pipeline, forest, os.path.join(scratch, "duration-model"))
+    loaded_pipeline, loaded_forest = jobs.load_duration_model(path)
+    trips = read_table(spark, sf0001, "yellow_trips")
+    fitted = jobs.score_typed_trips(trips, pipeline, forest).collect()
+    loaded = jobs.score_typed_trips(trips, loaded_pipeline, loaded_forest).collect()
+    assert fitted == loaded and len(fitted) > 0
