@@ -70,14 +70,22 @@ def split_prepared(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int =
 
 
 def featured_split(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> FeaturedSplit:
-    """Split, fit the features on the training side, and persist both featured sides."""
+    """Split, fit the features on the training side, and persist both featured sides.
+
+    The split model columns are persisted once, so the raw trips are read and parsed in one pass
+    instead of once for the indexer fit and once per side.
+    """
     columns = list(dict.fromkeys([*TRIP_COLUMNS, *_MODEL_COLUMNS]))
-    train_rows, test_rows = train_test(split_prepared(prepared.select(*columns), train, seed))
-    pipeline = fit_features(train_rows)
-    keep = [FEATURES_COL, DURATION_LABEL, LONG_TRIP_LABEL]
-    ftrain = spread_over_cores(pipeline.transform(train_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
-    ftest = spread_over_cores(pipeline.transform(test_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {"train": ftrain.count(), "test": ftest.count()}
+    split = split_prepared(prepared.select(*columns), train, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train_rows, test_rows = train_test(split)
+        pipeline = fit_features(train_rows)
+        keep = [FEATURES_COL, DURATION_LABEL, LONG_TRIP_LABEL]
+        ftrain = spread_over_cores(pipeline.transform(train_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+        ftest = spread_over_cores(pipeline.transform(test_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = {"train": ftrain.count(), "test": ftest.count()}
+    finally:
+        split.unpersist()
     log.info("featured split: %(train)d training rows, %(test)d test rows", sizes)
     return FeaturedSplit(pipeline, ftrain, ftest, sizes)
 
