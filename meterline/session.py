@@ -18,12 +18,17 @@ from pyspark.sql import SparkSession
 log = logging.getLogger("meterline")
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "meterline", master: str | None = None, shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
     Adaptive execution stays on so shuffle sizes and skewed partitions are re-planned at run time;
     the session time zone is UTC because trip times are wall-clock values written as UTC.
+    ``rocksdb_state=True`` keeps streaming state in RocksDB (off-heap, incremental checkpoints), for
+    monitors with millions of keys; set it before a monitor's first start.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +42,8 @@ def build_session(app_name: str = "meterline", master: str | None = None, shuffl
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
