@@ -253,8 +253,8 @@ def duration_model_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole modelling study: clean, profile, featurize, split, train six models, compare them
     and score the what-if scenarios with the duration forest.
 
-    Returns the comparison table with the cleaning counts, split sizes and the number of scored
-    scenarios alongside; the profiles and predictions are logged.
+    Returns the comparison table with the cleaning counts, the training size and the number of
+    scored scenarios alongside; the duration summary and class distribution are logged.
     """
     use_utc(spark)
     raw = load_raw_trips(spark, tables_dir)
