@@ -33,7 +33,7 @@ from meterline.ml.features import (
 )
 from meterline.ml.split import SPLIT_COL, assign_split, split_sizes, train_test
 from meterline.plans.trips import load_raw_trips, prepared_trips, report_cleaning
-from meterline.schemas import TRIP_COLUMNS
+from meterline.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from meterline.session import use_utc
 from meterline.sources import read_table
 from meterline.sources.tables import spread_over_cores
@@ -246,7 +246,7 @@ def score_typed_trips(trips: DataFrame, pipeline: PipelineModel, model) -> DataF
 def batch_duration_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on raw trip records, then predict the minutes of every plausible typed trip of another month."""
     pipeline, forest, _ = fit_duration_forest(spark, tables_dir)
-    return score_typed_trips(read_table(spark, tables_dir, TYPED_TRIPS), pipeline, forest)
+    return score_typed_trips(read_table(spark, tables_dir, TYPED_TRIPS, schema=TRIP_SCHEMA), pipeline, forest)
 
 
 def duration_model_study(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.schemas import MESSAGE_SCHEMA
 from meterline.session import table_path, use_utc
 from meterline.sources import read_message_stream, read_table, single_file_glob
 from meterline.streaming import monitors as mon
@@ -36,7 +37,7 @@ def event_stream(spark: SparkSession, tables_dir: str | None = None, path: str |
 def events_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All messages decoded as a batch, spread over the cores for the JSON parsing."""
     use_utc(spark)
-    return decode_events(read_table(spark, tables_dir, MESSAGES, spread=True))
+    return decode_events(read_table(spark, tables_dir, MESSAGES, spread=True, schema=MESSAGE_SCHEMA))
 
 
 def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per decoding outcome (null_value, not_object, no_event_time, ok)."""
     use_utc(spark)
-    return decode_audit(read_table(spark, tables_dir, MESSAGES, spread=True))
+    return decode_audit(read_table(spark, tables_dir, MESSAGES, spread=True, schema=MESSAGE_SCHEMA))
 
 
 def finance_location_monitor(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -114,11 +115,11 @@ def message_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, distinct payloads and re-deliveries: how much the monitors' counts include
     messages the broker delivered more than once."""
     use_utc(spark)
-    return delivery_audit(read_table(spark, tables_dir, MESSAGES))
+    return delivery_audit(read_table(spark, tables_dir, MESSAGES, schema=MESSAGE_SCHEMA))
 
 
 def event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per arrival-delay class (receive time minus event time), to choose the monitors'
     watermark delays from the data."""
     use_utc(spark)
-    return lateness_profile(read_table(spark, tables_dir, MESSAGES, spread=True))
+    return lateness_profile(read_table(spark, tables_dir, MESSAGES, spread=True, schema=MESSAGE_SCHEMA))

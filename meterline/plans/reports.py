@@ -21,6 +21,7 @@ from meterline.schemas import (
     HOURLY_PICKUPS_SCHEMA,
     ROUTE_REPORT_SCHEMA,
     TIP_DISTRIBUTION_SCHEMA,
+    TRIP_SCHEMA,
     WEEKDAY_INCOME_SCHEMA,
 )
 from meterline.session import new_work_path, use_utc
@@ -31,8 +32,9 @@ CSV_LINES = "trip_csv_lines"
 
 
 def load_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with the fixed 19-column schema."""
     use_utc(spark)
-    return read_table(spark, tables_dir, TRIPS)
+    return read_table(spark, tables_dir, TRIPS, schema=TRIP_SCHEMA)
 
 
 def load_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

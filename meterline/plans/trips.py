@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import operators as ops
+from meterline.schemas import RAW_TRIP_SCHEMA
 from meterline.session import use_utc
 from meterline.sources import read_table
 
@@ -18,7 +19,7 @@ RAW_TRIPS = "trip_records_raw"
 def load_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip records; an unreadable path raises instead of yielding invented rows."""
     use_utc(spark)
-    return read_table(spark, tables_dir, RAW_TRIPS)
+    return read_table(spark, tables_dir, RAW_TRIPS, schema=RAW_TRIP_SCHEMA)
 
 
 def prepared_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

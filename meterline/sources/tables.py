@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterline.session import table_path
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False,
+               schema: StructType | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and projections are pushed into the scan.
 
-    ``spread=True`` suits CPU-heavy per-row work (JSON parsing): see :func:`spread_over_cores`.
+    ``schema`` declares the columns instead of taking them from the files (a missing column reads as
+    NULL, extra columns are ignored). ``spread=True`` suits CPU-heavy per-row work (JSON parsing):
+    see :func:`spread_over_cores`.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     return spread_over_cores(df) if spread else df
 
 
