@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import operators as ops
-from meterline.functions.calendar import whole_minutes_between
-from meterline.operators.cleaning import typed_trip_times
 from meterline.schemas import (
     DESTINATION_INCOME_SCHEMA,
     HOURLY_PICKUPS_SCHEMA,
@@ -132,11 +130,7 @@ def hourly_pickups_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_tip_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tip report over plausible trips only (duration from the typed meter times)."""
-    trips = load_trips(spark, tables_dir)
-    timed = typed_trip_times(trips).withColumn(
-        "trip_duration_minutes", whole_minutes_between("pickup_datetime", "dropoff_datetime")
-    )
-    plausible = ops.filter_valid_trips(timed)
+    plausible = ops.prepare_trips(load_trips(spark, tables_dir), typed=True)
     return ops.tip_distribution(ops.with_quadrants(plausible))
 
 
