@@ -194,3 +194,18 @@ def test_monitor_over_no_messages_returns_an_empty_table(spark, scratch):
     alerts = StreamRun(os.path.join(scratch, "alerts"), os.path.join(scratch, "alerts-checkpoint"))
     run_until_caught_up(mon.bot_users(jobs.event_stream(spark, path=landing)), "update", alerts)
     assert final_updates(spark, alerts, ["window", "user_id"]).count() == 0
+
+
+def test_kafka_source_is_requested_by_format(spark):
+    """The Kafka connector is not installed here: asking for it must fail loudly, not fall back."""
+    from meterline.sources import read_message_stream
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_message_stream(spark, "kafka", **{"kafka.bootstrap.servers": "localhost:9092"})
+
+
+def test_file_replay_needs_a_path(spark):
+    from meterline.sources import read_message_stream
+
+    with pytest.raises(ValueError):
+        read_message_stream(spark, "parquet")
