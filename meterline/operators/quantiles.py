@@ -2,8 +2,9 @@
 
 The value at rank ceil(p * n) (rank 1 when p * n < 1) of each group's n non-NULL values:
 
-1. count rows per (group, value) – a hash aggregate with map-side combine, so repeated values
-   collapse before the shuffle and a hot group spreads over every reducer by value;
+1. count rows per (group, value) (:func:`value_counts`) – a hash aggregate with map-side combine,
+   so repeated values collapse before the shuffle and a hot group spreads over every reducer by
+   value; other per-group measures can be derived from the same counts, saving a second scan;
 2. range-partition those counts by (group, value) – a group larger than one partition is split
    over several consecutive partitions;
 3. total the counts per (partition, group) – at most partitions + groups - 1 rows, since a range
@@ -35,6 +36,18 @@ def _renamed(df: DataFrame, names: list[str], prefix: str) -> tuple[DataFrame, l
     return df.withColumnsRenamed(dict(zip(names, new))), new
 
 
+COUNT_COL = "_c"
+
+
+def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Rows per (group, value), NULL values included: the reduced input of the exact quantiles.
+
+    A hash aggregate with map-side combine, so repeated values collapse before the shuffle and a hot
+    group is spread over the reducers by value.
+    """
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT_COL))
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[float],
                     partitions: int | None = None) -> DataFrame:
     """One row per group that has a non-NULL value: the group keys and ``_q``, the array of exact
@@ -43,9 +56,19 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[
     ``partitions`` fixes the number of range partitions (default: the session's shuffle
     partitions); it is fixed rather than adaptive so every branch sees the same partition ids.
     """
-    spark = df.sparkSession
+    return quantiles_from_counts(value_counts(df, keys, value), keys, value, fractions, partitions)
+
+
+def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, fractions: list[float],
+                          partitions: int | None = None) -> DataFrame:
+    """:func:`exact_quantiles` from a table of :func:`value_counts`.
+
+    NULL values are weighted 0 rather than filtered out, so a caller deriving other measures from
+    the same counts shares one scan and one shuffle with this computation.
+    """
+    spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn(COUNT_COL, F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col(COUNT_COL)))
     slices = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
 
     by_group = Window.partitionBy(*keys)
@@ -78,12 +101,15 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[
     return chosen.select(*keys, F.array(*[F.col(f"_q{i}") for i in range(len(fractions))]).alias("_q"))
 
 
-def with_exact_quantiles(aggregated: DataFrame, df: DataFrame, keys: list[str], value: str,
-                         fractions: list[float]) -> DataFrame:
-    """``aggregated`` (one row per group) with ``_q`` attached; a group without values gets NULL.
-
-    Both sides hold one row per group, so the join is small.
-    """
-    quantiles, quantile_keys = _renamed(exact_quantiles(df, keys, value, fractions), keys, "_k")
+def attach_quantiles(aggregated: DataFrame, quantiles: DataFrame, keys: list[str]) -> DataFrame:
+    """``aggregated`` (one row per group) with the ``_q`` of ``quantiles``; a group without values
+    gets NULL. Both sides hold one row per group, so the join is small."""
+    quantiles, quantile_keys = _renamed(quantiles, keys, "_k")
     joined = aggregated.join(quantiles, _null_safe(keys, quantile_keys), "left")
     return joined.drop(*quantile_keys)
+
+
+def with_exact_quantiles(aggregated: DataFrame, df: DataFrame, keys: list[str], value: str,
+                         fractions: list[float]) -> DataFrame:
+    """``aggregated`` (one row per group) with the exact quantiles of ``value`` in ``df`` attached."""
+    return attach_quantiles(aggregated, exact_quantiles(df, keys, value, fractions), keys)

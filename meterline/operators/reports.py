@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from meterline.functions.calendar import weekday_position
 from meterline.functions.geo import QUADRANT_LABELS
-from meterline.operators.quantiles import with_exact_quantiles
+from meterline.operators.quantiles import (
+    COUNT_COL,
+    attach_quantiles,
+    quantiles_from_counts,
+    value_counts,
+    with_exact_quantiles,
+)
 
 # Relative rank error of the sketch quantiles is 1 / accuracy.
 DEFAULT_ACCURACY = 10000
@@ -94,12 +100,22 @@ def weekday_income(enriched: DataFrame, method: str = "distributed", accuracy: i
     ``percentile_approx`` sketch for all three (rank error at most n / accuracy).
     """
     _check_method(method)
-    measures = [F.count(F.lit(1)).alias("trip_count"), F.avg("total_amount").alias("avg_income")]
     if method == "distributed":
-        agg = with_exact_quantiles(enriched.groupBy("day_of_week").agg(*measures), enriched, ["day_of_week"],
-                                   "total_amount", [0.25, 0.5, 0.75])
+        # One scan: the count, mean and quartiles all come from rows per (weekday, amount).
+        counts = value_counts(enriched, ["day_of_week"], "total_amount")
+        amount, n = F.col("total_amount"), F.col(COUNT_COL)
+        base = counts.groupBy("day_of_week").agg(
+            F.sum(n).alias("trip_count"),
+            (F.sum(amount * n) / F.sum(F.when(amount.isNotNull(), n))).alias("avg_income"),
+        )
+        agg = attach_quantiles(base, quantiles_from_counts(counts, ["day_of_week"], "total_amount",
+                                                           [0.25, 0.5, 0.75]), ["day_of_week"])
     else:
-        agg = enriched.groupBy("day_of_week").agg(*measures, _approx_quartiles("total_amount", accuracy).alias("_q"))
+        agg = enriched.groupBy("day_of_week").agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.avg("total_amount").alias("avg_income"),
+            _approx_quartiles("total_amount", accuracy).alias("_q"),
+        )
     out = agg.select(
         "day_of_week",
         "trip_count",

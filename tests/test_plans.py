@@ -81,3 +81,10 @@ def test_trip_times_are_parsed_once_and_unused_columns_pruned(spark, sf0001, cap
     nodes = plan.split("\n\n(")[1:]
     parsing = [n.split("\n")[0] for n in nodes if "gettimestamp(" in n or "to_timestamp(" in n]
     assert len(parsing) == 1 and "Generate" in parsing[0]
+
+
+def test_weekday_quartiles_share_one_scan_with_the_counts(spark, sf0001, capsys):
+    df = reports.weekday_income_exact(spark, sf0001)
+    df.collect()
+    final = _plan(df, capsys).split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 1
