@@ -8,8 +8,13 @@ from meterline.operators.cleaning import (
     is_plausible,
     parse_trip_times,
     prepare_trips,
+    with_calendar_parts,
+    with_duration,
     with_duration_classes,
+    with_haversine,
+    with_hour_category,
     with_trip_features,
+    with_weekend_flag,
 )
 from meterline.operators.enrich import enrich_trips, with_quadrants, with_weekday_name
 from meterline.operators.profiling import (
@@ -58,8 +63,13 @@ __all__ = [
     "top_routes",
     "trip_quality_audit",
     "weekday_income",
+    "with_calendar_parts",
+    "with_duration",
     "with_duration_classes",
+    "with_haversine",
+    "with_hour_category",
     "with_quadrants",
     "with_trip_features",
     "with_weekday_name",
+    "with_weekend_flag",
 ]

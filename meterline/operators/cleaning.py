@@ -92,6 +92,34 @@ def with_trip_features(df: DataFrame, radius: float = EARTH_RADIUS_MILES) -> Dat
     return df.withColumns(derived_trip_columns(radius))
 
 
+def with_duration(df: DataFrame) -> DataFrame:
+    """Add ``trip_duration_minutes``: whole-second difference of the parsed times over 60."""
+    return df.withColumn("trip_duration_minutes", whole_minutes_between("pickup_datetime", "dropoff_datetime"))
+
+
+def with_calendar_parts(df: DataFrame) -> DataFrame:
+    """Add ``pickup_hour``, ``pickup_day_of_week`` (1 Sunday), ``pickup_month`` and ``pickup_day_of_year``."""
+    parts = derived_trip_columns()
+    return df.withColumns({k: parts[k] for k in ("pickup_hour", "pickup_day_of_week", "pickup_month",
+                                                 "pickup_day_of_year")})
+
+
+def with_hour_category(df: DataFrame, hour: str = "pickup_hour") -> DataFrame:
+    """Add ``hour_category`` (Morning 6-12, Afternoon 13-18, Evening 19-22, otherwise Night)."""
+    return df.withColumn("hour_category", hour_category(hour))
+
+
+def with_weekend_flag(df: DataFrame, day: str = "pickup_day_of_week") -> DataFrame:
+    """Add int ``is_weekend``: 1 for day 1 (Sunday) or 7 (Saturday), else 0."""
+    return df.withColumn("is_weekend", weekend_flag(day))
+
+
+def with_haversine(df: DataFrame, radius: float = EARTH_RADIUS_MILES) -> DataFrame:
+    """Add ``calculated_distance``, great-circle miles between pickup and drop-off."""
+    return df.withColumn("calculated_distance", haversine_miles("pickup_latitude", "pickup_longitude",
+                                                                "dropoff_latitude", "dropoff_longitude", radius))
+
+
 def is_plausible_duration(bounds: TripBounds = DEFAULT_BOUNDS, duration: str = "trip_duration_minutes") -> Column:
     """0 < duration < max_minutes; NULL fails."""
     d = F.col(duration)

@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 from meterline.streaming.decode import filter_category
 
 
+def bound_lateness(events: DataFrame, delay: str) -> DataFrame:
+    """Declare the event-time watermark: ``delay`` behind the latest event time seen."""
+    return events.withWatermark("event_time", delay)
+
+
 def _timed(events: DataFrame, delay: str | None) -> DataFrame:
     """Events with a usable event time, with a watermark when a delay is given."""
     usable = events.where(F.col("event_time").isNotNull())
-    return usable.withWatermark("event_time", delay) if delay else usable
+    return bound_lateness(usable, delay) if delay else usable
 
 
 def tumbling_counts(events: DataFrame, width: str, keys: list[str], delay: str | None = None) -> DataFrame:

@@ -190,3 +190,14 @@ def test_weekday_order_puts_null_first(spark):
 def test_top_by_breaks_ties_by_keys(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3)], "k string, count long")
     assert [r["k"] for r in ops.top_by(df, "count", ["k"]).collect()] == ["c", "a", "b"]
+
+
+def test_stepwise_derivations_match_the_combined_one(spark):
+    raw = spark.createDataFrame([_raw_trip("2016-03-13 19:41:49", "2016-03-13 20:01:32"),
+                                 _raw_trip("2016-03-14 07:00:00", "2016-03-14 07:30:00", plat=None)], RAW_TRIP_SCHEMA)
+    timed = ops.parse_trip_times(raw)
+    stepwise = ops.with_haversine(ops.with_weekend_flag(ops.with_hour_category(ops.with_calendar_parts(ops.with_duration(timed)))))
+    combined = ops.with_trip_features(timed)
+    columns = ["trip_duration_minutes", "pickup_hour", "pickup_day_of_week", "pickup_month", "pickup_day_of_year",
+               "hour_category", "is_weekend", "calculated_distance"]
+    assert stepwise.select(columns).collect() == combined.select(columns).collect()
