@@ -11,6 +11,7 @@ work folder is the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from meterline.plans import models, monitors, reports, trips
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(levelname)s %(message)s")
+    logging.getLogger("meterline").setLevel(logging.INFO)
     registry = jobs()
     if args.command == "list":
         for name in sorted(registry):
