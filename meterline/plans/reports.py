@@ -23,7 +23,14 @@ from meterline.schemas import (
     WEEKDAY_INCOME_SCHEMA,
 )
 from meterline.session import new_work_path, use_utc
-from meterline.sources import raw_trips_from_lines, read_report, read_table, trips_from_lines, write_report
+from meterline.sources import (
+    preview,
+    raw_trips_from_lines,
+    read_report,
+    read_table,
+    trips_from_lines,
+    write_report,
+)
 
 TRIPS = "yellow_trips"
 CSV_LINES = "trip_csv_lines"
@@ -115,7 +122,7 @@ def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A few loaded trips to check a load by eye."""
-    return load_trips(spark, tables_dir).limit(n)
+    return preview(load_trips(spark, tables_dir), n)
 
 
 def weekday_income_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,3 +209,15 @@ def test_file_replay_needs_a_path(spark):
 
     with pytest.raises(ValueError):
         read_message_stream(spark, "parquet")
+
+
+def test_object_test_agrees_with_the_audit(spark):
+    from meterline.functions import is_json_object, message_text
+    from meterline.streaming.decode import with_event_time
+
+    payloads = ['{"a": 1}', "{}", "[]", "null", '{"a":', "junk", "  {}  ", None]
+    msgs = _messages(spark, payloads)
+    flags = [r[0] for r in msgs.select(is_json_object(message_text("value"))).collect()]
+    assert flags == [True, True, False, False, False, False, True, None]
+    timed = with_event_time(spark.createDataFrame([("2025-11-03T00:00:49Z",), ("1762133455",)], "timestamp string"))
+    assert [r["event_time"] for r in timed.collect()] == [dt.datetime(2025, 11, 3, 0, 0, 49), None]
