@@ -71,17 +71,18 @@ def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, fracti
     counts = counts.withColumn(COUNT_COL, F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col(COUNT_COL)))
     slices = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
 
+    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = slices.withColumn("_upto", F.sum("_c").over(running))
+
+    # A slice's total is its largest running count; the rows are already clustered by slice.
     by_group = Window.partitionBy(*keys)
-    totals = slices.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
+    totals = ranked.groupBy("_pid", *keys).agg(F.max("_upto").alias("_pc"))
     offsets = totals.select(
         "_pid",
         *keys,
         (F.sum("_pc").over(by_group.orderBy("_pid")) - F.col("_pc")).alias("_start"),
         F.sum("_pc").over(by_group).alias("_n"),
     )
-
-    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = slices.withColumn("_upto", F.sum("_c").over(running))
     offsets, offset_keys = _renamed(offsets, ["_pid", *keys], "_o")
     # The offsets hold at most partitions + groups - 1 rows; adaptive execution broadcasts them once
     # their measured size is below its threshold and joins them by shuffle otherwise.
