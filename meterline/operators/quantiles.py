@@ -7,10 +7,10 @@ The value at rank ceil(p * n) (rank 1 when p * n < 1) of each group's n non-NULL
    value; other per-group measures can be derived from the same counts, saving a second scan;
 2. range-partition those counts by (group, value) – a group larger than one partition is split
    over several consecutive partitions;
-3. total the counts per (partition, group) – at most partitions + groups - 1 rows, since a range
-   partition holds consecutive groups – and turn them into each partition's starting rank;
-4. run a cumulative count inside each (partition, group) slice and keep the rows whose rank range
-   covers a target rank.
+3. run a cumulative count inside each (partition, group) slice; its last value is the slice total;
+4. turn the slice totals – at most partitions + groups - 1 rows, since a range partition holds
+   consecutive groups – into each slice's starting rank, and keep the rows whose rank range covers
+   a target rank.
 
 No step holds more than one partition's share of a group, whatever the skew or the number of map
 tasks, and the result is exact. ``percentile_approx`` instead merges one sketch per map task and
