@@ -32,12 +32,12 @@ def parse_event_json(text) -> Column:
     return F.from_json(_col(text), EVENT_SCHEMA)
 
 
-CORRUPT_FIELD = "_corrupt_record"
+CORRUPT_FIELD = "__meterline_unparsed_text"
 _CHECKED_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField(CORRUPT_FIELD, StringType(), True)])
 
 
 def parse_event_json_checked(text) -> Column:
-    """:func:`parse_event_json` plus ``_corrupt_record``, which holds the text when it is not valid
+    """:func:`parse_event_json` plus the unparsed-text field, which holds the text when it is not valid
     JSON or is JSON of another kind (array, number, string, null); NULL for a parsed object."""
     return F.from_json(_col(text), _CHECKED_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 

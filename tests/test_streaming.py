@@ -221,3 +221,9 @@ def test_object_test_agrees_with_the_audit(spark):
     assert flags == [True, True, False, False, False, False, True, None]
     timed = with_event_time(spark.createDataFrame([("2025-11-03T00:00:49Z",), ("1762133455",)], "timestamp string"))
     assert [r["event_time"] for r in timed.collect()] == [dt.datetime(2025, 11, 3, 0, 0, 49), None]
+
+
+def test_audit_is_not_fooled_by_a_payload_key_named_like_parser_fields(spark):
+    payloads = ['{"_corrupt_record": "x", "timestamp": "2025-11-03T00:00:49Z"}']
+    got = {r["outcome"]: r["messages"] for r in decode_audit(_messages(spark, payloads)).collect()}
+    assert got["ok"] == 1
