@@ -23,7 +23,7 @@ JOBS = {
         "tip_distribution_report", "top_routes", "route_matrix", "hourly_timeline", "report_readback",
         "enriched_trips", "trip_preview", "weekday_income_exact", "hourly_pickups_exact",
         "cleaned_tip_distribution", "trip_csv_load", "raw_trip_csv_load", "csv_route_report",
-        "trip_quality_audit",
+        "trip_quality_audit", "route_income_matrix", "weekday_hour_pickups",
     ),
     trips: (
         "trip_preparation", "cleaning_audit", "duration_summary", "category_distribution", "duration_by_hour",

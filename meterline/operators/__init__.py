@@ -31,10 +31,12 @@ from meterline.operators.reports import (
     hourly_timeline,
     order_by_weekday,
     route_counts,
+    route_income_matrix,
     route_matrix,
     tip_distribution,
     top_by,
     top_routes,
+    weekday_hour_pickups,
     weekday_income,
 )
 
@@ -57,11 +59,13 @@ __all__ = [
     "parse_trip_times",
     "prepare_trips",
     "route_counts",
+    "route_income_matrix",
     "route_matrix",
     "tip_distribution",
     "top_by",
     "top_routes",
     "trip_quality_audit",
+    "weekday_hour_pickups",
     "weekday_income",
     "with_calendar_parts",
     "with_duration",

@@ -87,6 +87,40 @@ def route_matrix(enriched: DataFrame, labels: tuple[str, ...] = QUADRANT_LABELS)
     return filled.orderBy("pickup_quadrant")
 
 
+def route_income_matrix(enriched: DataFrame, labels: tuple[str, ...] = QUADRANT_LABELS) -> DataFrame:
+    """Income (sum of total_amount) per origin-by-destination quadrant pair, as a matrix.
+
+    Same rows and columns as :func:`route_matrix`; a pair without trips or without known totals
+    holds 0.0. The pivot runs on the aggregated pairs.
+    """
+    income = enriched.groupBy("pickup_quadrant", "dropoff_quadrant").agg(F.sum("total_amount").alias("income"))
+    destination_rows = income.select(
+        F.col("dropoff_quadrant").alias("pickup_quadrant"),
+        F.lit(None).cast("string").alias("dropoff_quadrant"),
+        F.lit(None).cast("double").alias("income"),
+    )
+    cells = income.unionByName(destination_rows)
+    matrix = cells.groupBy("pickup_quadrant").pivot("dropoff_quadrant", list(labels)).agg(F.sum("income"))
+    filled = matrix.select(
+        "pickup_quadrant", *[F.coalesce(F.col(f"`{lab}`"), F.lit(0.0)).cast("double").alias(lab) for lab in labels]
+    )
+    return filled.orderBy("pickup_quadrant")
+
+
+def weekday_hour_pickups(enriched: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:
+    """Per (pickup weekday, pickup hour): trips, pickups with a known vendor and mean income.
+
+    One grouped aggregate over at most 7 x 24 (+ NULL) groups, Monday first, then clock order.
+    """
+    agg = enriched.groupBy("day_of_week", F.hour(ts).alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("VendorID").alias("pickup_count"),
+        F.avg("total_amount").alias("avg_income"),
+    )
+    return agg.orderBy(weekday_position("day_of_week").asc_nulls_first(), F.col("day_of_week").asc_nulls_first(),
+                       F.col("pickup_hour").asc_nulls_first())
+
+
 def _approx_quartiles(value: str, accuracy: int) -> Column:
     return F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
 

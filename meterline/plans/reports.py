@@ -168,3 +168,13 @@ def trip_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed trips hit by each data-quality rule (NULLs, zero coordinates, impossible times and
     amounts), to judge how much of the uncleaned reports rests on dirty records."""
     return ops.trip_quality_audit(load_trips(spark, tables_dir))
+
+
+def route_income_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Income per pickup-to-drop-off quadrant pair as an origin-by-destination matrix."""
+    return ops.route_income_matrix(ops.with_quadrants(load_trips(spark, tables_dir)))
+
+
+def weekday_hour_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, known-vendor pickups and mean income per (weekday, hour): the data of a demand heatmap."""
+    return ops.weekday_hour_pickups(ops.with_weekday_name(load_trips(spark, tables_dir)))

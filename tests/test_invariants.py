@@ -58,3 +58,12 @@ def test_every_model_beats_a_constant_predictor(spark, sf001):
             assert row["r2"] > 0, name
         else:
             assert row["accuracy"] > majority and row["auc"] > 0.5, name
+
+
+def test_income_matrix_and_demand_grid_add_up(spark, sf001):
+    trips_df = read_table(spark, sf001, "yellow_trips")
+    total = trips_df.agg(F.sum("total_amount")).first()[0]
+    cells = reports.route_income_matrix(spark, sf001).collect()
+    assert sum(sum(v for k, v in r.asDict().items() if k != "pickup_quadrant") for r in cells) == pytest.approx(total, rel=1e-9)
+    grid = reports.weekday_hour_pickups(spark, sf001).collect()
+    assert sum(r["trips"] for r in grid) == trips_df.count()
