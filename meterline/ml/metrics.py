@@ -106,19 +106,55 @@ def score_bin_edges(data: DataFrame, score: str, bins: int) -> list[float]:
     return sorted({float(e) for e in values if e is not None and e == e})
 
 
+def _auc_row(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        (F.coalesce(F.col("P"), F.lit(0)) + F.coalesce(F.col("N"), F.lit(0))).cast("long").alias("rows"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N"))).alias("auc"),
+    )
+
+
+def exact_roc_auc(data: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Exact ROC area of ``_s`` for ``_y`` = 1.0: P(positive scores higher) + half P(tie).
+
+    Rows are reduced to positive and negative counts per distinct score (map-side combine), the
+    counts are range-partitioned by score, and each score's number of positives above it is a
+    running count inside its partition plus the positives of the partitions above, a table of one
+    row per partition. Nothing is ordered in a single task.
+    """
+    n_parts = partitions or int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_score = data.groupBy("_s").agg(
+        F.count_if(F.col("_y") == 1.0).alias("pos"), F.count_if(F.col("_y") != 1.0).alias("neg")
+    )
+    slices = per_score.repartitionByRange(n_parts, "_s").withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid").orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = slices.withColumn("_above", F.coalesce(F.sum("pos").over(within), F.lit(0)))
+    part = ranked.groupBy("_pid").agg(F.sum("pos").alias("_pp"))
+    higher = Window.orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part.select(F.col("_pid").alias("_opid"), F.coalesce(F.sum("_pp").over(higher), F.lit(0)).alias("_off"))
+    located = ranked.join(offsets, ranked["_pid"] == offsets["_opid"], "inner")
+    totals = located.agg(
+        F.sum("pos").alias("P"),
+        F.sum("neg").alias("N"),
+        F.sum(F.col("neg") * (F.col("_off") + F.col("_above") + F.col("pos") / 2.0)).alias("_u"),
+    )
+    return _auc_row(totals)
+
+
 def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_long_trip", bins: int = 1000) -> DataFrame:
     """One row: rows and the area under the ROC curve of ``score`` for label 1.0.
 
-    Scores are grouped into at most ``bins`` quantile bins; within a bin positives and negatives
-    count as tied (one half), so the error is bounded by the mass of mixed bins. NULL when either
-    label value is missing.
+    ``bins=0`` computes the exact area (:func:`exact_roc_auc`). Otherwise scores are grouped into
+    at most ``bins`` quantile bins; within a bin positives and negatives count as tied (one half),
+    so the error is bounded by the mass of mixed bins. NULL when either label value is missing.
     """
-    if bins < 2:
-        raise ValueError("bins must be at least 2")
+    if bins == 1 or bins < 0:
+        raise ValueError("bins must be 0 (exact) or at least 2")
     s = F.col(score) if isinstance(score, str) else score
     data = scored.select(s.cast("double").alias("_s"), F.col(label).cast("double").alias("_y")).where(
         F.col("_s").isNotNull() & F.col("_y").isNotNull()
     )
+    if bins == 0:
+        return exact_roc_auc(data)
     edges = score_bin_edges(data, "_s", bins)
     splits = [float("-inf"), *(edges or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(data)
@@ -133,7 +169,4 @@ def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_l
         F.sum("neg").alias("N"),
         F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / 2.0)).alias("_u"),
     )
-    return totals.select(
-        (F.coalesce(F.col("P"), F.lit(0)) + F.coalesce(F.col("N"), F.lit(0))).cast("long").alias("rows"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N"))).alias("auc"),
-    )
+    return _auc_row(totals)

@@ -182,3 +182,20 @@ def test_stored_duration_model_scores_like_the_fitted_one(spark, sf0001, scratch
     fitted = jobs.score_typed_trips(trips, pipeline, forest).collect()
     loaded = jobs.score_typed_trips(trips, loaded_pipeline, loaded_forest).collect()
     assert fitted == loaded and len(fitted) > 0
+
+
+def test_exact_roc_area_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(round(rng.gauss(1.0 if y else 0.0, 1.0), 1), float(y)) for y in (rng.random() < 0.3 for _ in range(2000))]
+    rows += [(0.5, 1.0), (0.5, 0.0), (None, 0.0)]
+    df = spark.createDataFrame(rows, "score double, y double")
+    clean = [(s, y) for s, y in rows if s is not None]
+    exact = _brute_auc(*zip(*clean))
+    for parts in ("1", "5", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            got = roc_auc(df, "score", "y", bins=0).first()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert got["rows"] == len(clean)
+        assert got["auc"] == pytest.approx(exact, abs=1e-12)
