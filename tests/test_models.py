@@ -199,3 +199,13 @@ def test_exact_roc_area_matches_brute_force(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         assert got["rows"] == len(clean)
         assert got["auc"] == pytest.approx(exact, abs=1e-12)
+
+
+def test_exact_roc_area_edge_cases(spark):
+    one_class = spark.createDataFrame([(0.1, 1.0), (0.2, 1.0)], "score double, y double")
+    assert roc_auc(one_class, "score", "y", bins=0).first()["auc"] is None
+    empty = one_class.where("false")
+    row = roc_auc(empty, "score", "y", bins=0).first()
+    assert row["rows"] == 0 and row["auc"] is None
+    ties = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0)], "score double, y double")
+    assert roc_auc(ties, "score", "y", bins=0).first()["auc"] == 0.5
