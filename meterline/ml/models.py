@@ -134,8 +134,11 @@ def score_regression(model, test: DataFrame) -> dict:
     return {"test_rows": row["rows"], "rmse": row["rmse"], "mae": row["mae"], "r2": row["r2"]}
 
 
-def score_classification(model, test: DataFrame, bins: int = 1000) -> dict:
-    """Classification metrics and ROC area of a fitted model on test rows."""
+def score_classification(model, test: DataFrame, bins: int = 0) -> dict:
+    """Classification metrics and ROC area of a fitted model on test rows.
+
+    ``bins=0`` gives the exact area; a positive number bins the scores like the usual evaluators.
+    """
     scored = model.transform(test).withColumn("_score", positive_score("probability")).cache()
     try:
         row = classification_metrics(scored, LONG_TRIP_LABEL).first()
