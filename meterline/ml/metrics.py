@@ -1,9 +1,10 @@
 """One-pass model metrics as DataFrames.
 
 Regression and classification metrics are single aggregates over the scored rows. The ROC area is
-computed from at most ``bins`` score bins: quantile edges come from KLL sketches merged in two
-levels, rows are bucketed on the executors, and only the per-bin counts (bounded by ``bins``) are
-ordered.
+exact by default: per-score counts are range-partitioned and each score's positives-above come
+from a running count plus per-partition offsets. A binned form is also available: quantile edges
+from KLL sketches merged in two levels, rows bucketed on the executors, and only the per-bin counts
+(bounded by ``bins``) ordered.
 """
 
 from __future__ import annotations
