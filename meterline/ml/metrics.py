@@ -141,7 +141,7 @@ def exact_roc_auc(data: DataFrame, partitions: int | None = None) -> DataFrame:
     return _auc_row(totals)
 
 
-def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_long_trip", bins: int = 1000) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_long_trip", bins: int = 0) -> DataFrame:
     """One row: rows and the area under the ROC curve of ``score`` for label 1.0.
 
     ``bins=0`` computes the exact area (:func:`exact_roc_auc`). Otherwise scores are grouped into
