@@ -78,13 +78,9 @@ def near_links(values: DataFrame, radius: int, bucket: int = BUCKET) -> DataFram
     if bucket < 2 ** (radius + 1):
         raise ValueError(f"bucket must be at least {2 ** (radius + 1)} for a radius of {radius}")
     spark = values.sparkSession
-    entries = values.select("value", F.lit(0).cast("long").alias("mask"))
-    masks, links = {0}, []
-    while masks:
-        finer = {mask: covering_masks(mask, radius) for mask in masks}
-        steps = spark.createDataFrame([(_signed(a), [_signed(b) for b in bs]) for a, bs in finer.items()],
-                                      "mask long, finer array<long>")
-        entries = entries.join(steps, "mask").select("value", F.explode("finer").alias("mask"))
+    first = F.array(*(F.lit(_signed(mask)).cast("long") for mask in covering_masks(0, radius)))
+    entries, links = values.select("value", F.explode(first).alias("mask")), []
+    while True:
         entries = entries.withColumn("key", F.col("value").bitwiseAND(F.col("mask")))
         sizes = entries.groupBy("mask", "key").count().where("count > 1")
         sizes = stored(sizes, "bucket-sizes")
@@ -92,8 +88,13 @@ def near_links(values: DataFrame, radius: int, bucket: int = BUCKET) -> DataFram
         groups = small.groupBy("mask", "key").agg(F.collect_list("value").alias("members"))
         links.append(groups.select("members").mapInPandas(partial(_forests, radius=radius), "a long, b long"))
         large = sizes.where(F.col("count") > bucket)
-        masks = {row["mask"] % (1 << BITS) for row in large.select("mask").distinct().collect()}
-        entries = entries.join(large, ["mask", "key"]).select("value", "mask").distinct()
+        masks = [row["mask"] for row in large.select("mask").distinct().collect()]
+        if not masks:
+            break
+        finer = [(mask, [_signed(m) for m in covering_masks(mask % (1 << BITS), radius)]) for mask in masks]
+        steps = spark.createDataFrame(finer, "mask long, finer array<long>")
+        split = entries.join(large, ["mask", "key"]).join(steps, "mask")
+        entries = split.select("value", F.explode("finer").alias("mask")).distinct()
     every = links[0]
     for more in links[1:]:
         every = every.union(more)
