@@ -140,8 +140,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     windows = docs.where("doc_id is not null").mapInPandas(
         partial(_estimated_windows, size=size, sketch=sketch), "anchor long, window long, doc_id long, at int")
     firsts = (
-        windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").drop("last")
+        windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.count("*").alias("times"))
+        .where("times > 1").drop("times")
     )
     starts = (
         windows.join(firsts, ["anchor", "window"]).where("doc_id > first")
