@@ -53,5 +53,5 @@ def haversine_miles(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_MILES)
     phi1, phi2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     lam1, lam2 = F.radians(_col(lon1)), F.radians(_col(lon2))
     a = F.pow(F.sin((phi2 - phi1) / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin((lam2 - lam1) / 2), 2)
-    a = F.when(a > 1, F.lit(1.0)).otherwise(a)
+    a = F.when((a > 1) & ~F.isnan(a), F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * radius) * F.asin(F.sqrt(a))

@@ -1,8 +1,8 @@
 """One-pass model metrics as DataFrames.
 
 Regression and classification metrics are single aggregates over the scored rows. The ROC area is
-exact by default: per-score counts are range-partitioned and each score's positives-above come
-from a running count plus per-partition offsets. A binned form is also available: quantile edges
+exact by default: per-score counts are split into buckets of scores, each bucket counts its own pairs,
+and one row per bucket adds the pairs between them. A binned form is also available: quantile edges
 from KLL sketches merged in two levels, rows bucketed on the executors, and only the per-bin counts
 (bounded by ``bins``) ordered.
 """
@@ -14,6 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators.buckets import BUCKET_COL, value_edges, with_bucket
+from meterline.sources.tables import stored
+
 
 def regression_metrics(scored: DataFrame, label: str = "trip_duration_minutes",
                        prediction: str = "prediction") -> DataFrame:
@@ -82,31 +85,6 @@ def positive_score(probability: str = "probability") -> Column:
     return vector_to_array(F.col(probability))[1]
 
 
-# Size of the sketches that place the bin edges, and how many reducers merge the per-task sketches
-# before the last merge.
-EDGE_SKETCH_K = 4096
-EDGE_MERGE_SPREAD = 256
-
-
-def score_bin_edges(data: DataFrame, score: str, bins: int) -> list[float]:
-    """Approximately equal-frequency bin edges of a score (at most ``bins - 1`` doubles).
-
-    Each task builds one KLL sketch of its scores; a first merge runs on up to EDGE_MERGE_SPREAD
-    reducers and only their results meet in the last merge, so no task receives one sketch per map
-    task. The edges only decide which scores share a bin: every row is still counted.
-    """
-    fractions = [i / bins for i in range(1, bins)]
-    per_task = data.select(F.col(score), (F.spark_partition_id() % EDGE_MERGE_SPREAD).alias("_spread"))
-    partial = per_task.groupBy("_spread").agg(F.kll_sketch_agg_double(score, EDGE_SKETCH_K).alias("_sketch"))
-    merged = partial.agg(F.kll_merge_agg_double("_sketch").alias("_sketch"))
-    row = merged.select(
-        F.when(F.col("_sketch").isNotNull(),
-               F.kll_sketch_get_quantile_double("_sketch", F.array(*[F.lit(f) for f in fractions]))).alias("e")
-    ).first()
-    values = row["e"] if row is not None and row["e"] is not None else []
-    return sorted({float(e) for e in values if e is not None and e == e})
-
-
 def _auc_row(totals: DataFrame) -> DataFrame:
     return totals.select(
         (F.coalesce(F.col("P"), F.lit(0)) + F.coalesce(F.col("N"), F.lit(0))).cast("long").alias("rows"),
@@ -117,26 +95,25 @@ def _auc_row(totals: DataFrame) -> DataFrame:
 def exact_roc_auc(data: DataFrame, partitions: int | None = None) -> DataFrame:
     """Exact ROC area of ``_s`` for ``_y`` = 1.0: P(positive scores higher) + half P(tie).
 
-    Rows are reduced to positive and negative counts per distinct score (map-side combine), the
-    counts are range-partitioned by score, and each score's number of positives above it is a
-    running count inside its partition plus the positives of the partitions above, a table of one
-    row per partition. Nothing is ordered in a single task.
+    Rows are reduced to positive and negative counts per distinct score, which are stored. Each bucket
+    of scores (:mod:`meterline.operators.buckets`) then counts the pairs that it orders itself, and one
+    row per bucket is left to add the pairs between buckets. ``partitions`` is the number of buckets
+    (default: the session's shuffle partitions); it changes the balance of the work, not the area.
     """
     n_parts = partitions or int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_score = data.groupBy("_s").agg(
-        F.count_if(F.col("_y") == 1.0).alias("pos"), F.count_if(F.col("_y") != 1.0).alias("neg")
-    )
-    slices = per_score.repartitionByRange(n_parts, "_s").withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid").orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = slices.withColumn("_above", F.coalesce(F.sum("pos").over(within), F.lit(0)))
-    part = ranked.groupBy("_pid").agg(F.sum("pos").alias("_pp"))
-    higher = Window.orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part.select(F.col("_pid").alias("_opid"), F.coalesce(F.sum("_pp").over(higher), F.lit(0)).alias("_off"))
-    located = ranked.join(offsets, ranked["_pid"] == offsets["_opid"], "inner")
+    per_score = stored(data.groupBy("_s").agg(
+        F.count_if(F.col("_y") == 1.0).alias("pos"), F.count_if(F.col("_y") != 1.0).alias("neg")), "score-counts")
+    bucketed = with_bucket(per_score, "_s", value_edges(per_score, "_s", n_parts))
+    within = Window.partitionBy(BUCKET_COL).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    pairs = F.col("neg") * (F.coalesce(F.sum("pos").over(within), F.lit(0)) + F.col("pos") / 2.0)
+    per_bucket = bucketed.withColumn("_pairs", pairs).groupBy(BUCKET_COL).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("_pairs").alias("_pairs"))
+    higher = Window.orderBy(F.col(BUCKET_COL).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    located = per_bucket.withColumn("_above", F.coalesce(F.sum("pos").over(higher), F.lit(0)))
     totals = located.agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
-        F.sum(F.col("neg") * (F.col("_off") + F.col("_above") + F.col("pos") / 2.0)).alias("_u"),
+        F.sum(F.col("_pairs") + F.col("neg") * F.col("_above")).alias("_u"),
     )
     return _auc_row(totals)
 
@@ -156,7 +133,7 @@ def roc_auc(scored: DataFrame, score: str | Column = "score", label: str = "is_l
     )
     if bins == 0:
         return exact_roc_auc(data)
-    edges = score_bin_edges(data, "_s", bins)
+    edges = value_edges(data, "_s", bins)
     splits = [float("-inf"), *(edges or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(data)
     per_bin = bucketed.groupBy("_b").agg(

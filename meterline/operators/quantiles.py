@@ -5,23 +5,27 @@ The value at rank ceil(p * n) (rank 1 when p * n < 1) of each group's n non-NULL
 1. count rows per (group, value) (:func:`value_counts`) – a hash aggregate with map-side combine,
    so repeated values collapse before the shuffle and a hot group spreads over every reducer by
    value; other per-group measures can be derived from the same counts, saving a second scan;
-2. range-partition those counts by (group, value) – a group larger than one partition is split
-   over several consecutive partitions;
-3. run a cumulative count inside each (partition, group) slice; its last value is the slice total;
-4. turn the slice totals – at most partitions + groups - 1 rows, since a range partition holds
-   consecutive groups – into each slice's starting rank, and keep the rows whose rank range covers
-   a target rank.
-
-No step holds more than one partition's share of a group, whatever the skew or the number of map
-tasks, and the result is exact. ``percentile_approx`` instead merges one sketch per map task and
-group in a single reducer per group.
+2. put the values into buckets of about equal size whose edges are constants
+   (:mod:`meterline.operators.buckets`), and add up each group's counts per bucket;
+3. find, from those totals, the buckets that hold a group's target ranks;
+4. order only these buckets' values, with a running count, and keep the values at the targets.
+
+No step holds more than one bucket's share of a group, whatever the skew or the number of map tasks,
+and the result is exact. ``percentile_approx`` instead merges one sketch per map task and group in a
+single reducer per group.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators.buckets import BUCKET_COL, value_edges, with_bucket
+from meterline.sources.tables import stored
+
 
 def _null_safe(left_keys: list[str], right_keys: list[str]) -> Column:
     cond = F.lit(True)
@@ -39,13 +43,14 @@ def _renamed(df: DataFrame, names: list[str], prefix: str) -> tuple[DataFrame, l
 COUNT_COL = "_c"
 
 
-def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Rows per (group, value), NULL values included: the reduced input of the exact quantiles.
+def value_counts(df: DataFrame, keys: list[str], value: str, *measures: Column) -> DataFrame:
+    """Stored rows per (group, value), NULL values included: the reduced input of the exact quantiles.
 
     A hash aggregate with map-side combine, so repeated values collapse before the shuffle and a hot
-    group is spread over the reducers by value.
+    group is spread over the reducers by value. ``measures`` are further aggregates of the same rows,
+    from which a report can derive its other columns without a second scan.
     """
-    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT_COL))
+    return stored(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(COUNT_COL), *measures), "value-counts")
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[float],
@@ -53,52 +58,40 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[
     """One row per group that has a non-NULL value: the group keys and ``_q``, the array of exact
     quantiles in the order of ``fractions``.
 
-    ``partitions`` fixes the number of range partitions (default: the session's shuffle
-    partitions); it is fixed rather than adaptive so every branch sees the same partition ids.
+    ``partitions`` is the number of value buckets (default: the session's shuffle partitions).
     """
     return quantiles_from_counts(value_counts(df, keys, value), keys, value, fractions, partitions)
 
 
 def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, fractions: list[float],
                           partitions: int | None = None) -> DataFrame:
-    """:func:`exact_quantiles` from a table of :func:`value_counts`.
-
-    NULL values are weighted 0 rather than filtered out, so a caller deriving other measures from
-    the same counts shares one scan and one shuffle with this computation.
-    """
-    spark = counts.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = counts.withColumn(COUNT_COL, F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col(COUNT_COL)))
-    slices = counts.repartitionByRange(n_parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    """:func:`exact_quantiles` from a table of :func:`value_counts`."""
+    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = counts.where(F.col(value).isNotNull()).select(*keys, value, COUNT_COL)
+    known = with_bucket(known, value, value_edges(known, value, n_parts))
 
-    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = slices.withColumn("_upto", F.sum("_c").over(running))
-
-    # A slice's total is its largest running count; the rows are already clustered by slice.
+    totals = known.groupBy(*keys, BUCKET_COL).agg(F.sum(COUNT_COL).alias("_held"))
     by_group = Window.partitionBy(*keys)
-    totals = ranked.groupBy("_pid", *keys).agg(F.max("_upto").alias("_pc"))
-    offsets = totals.select(
-        "_pid",
-        *keys,
-        (F.sum("_pc").over(by_group.orderBy("_pid")) - F.col("_pc")).alias("_start"),
-        F.sum("_pc").over(by_group).alias("_n"),
+    spans = totals.select(
+        *keys, BUCKET_COL, "_held",
+        (F.sum("_held").over(by_group.orderBy(BUCKET_COL)) - F.col("_held")).alias("_start"),
+        F.sum("_held").over(by_group).alias("_n"),
     )
-    offsets, offset_keys = _renamed(offsets, ["_pid", *keys], "_o")
-    # The offsets hold at most partitions + groups - 1 rows; adaptive execution broadcasts them once
-    # their measured size is below its threshold and joins them by shuffle otherwise.
-    located = ranked.join(offsets, _null_safe(["_pid", *keys], offset_keys), "inner").drop(*offset_keys)
-
-    last = F.col("_start") + F.col("_upto")
-    first = last - F.col("_c") + 1
-    covers = []
-    for p in fractions:
-        target = F.greatest(F.lit(1), F.ceil(F.lit(float(p)) * F.col("_n")))
-        covers.append((first <= target) & (target <= last))
-    any_cover = covers[0]
-    for c in covers[1:]:
-        any_cover = any_cover | c
+    targets = [F.greatest(F.lit(1), F.ceil(F.lit(float(p)) * F.col("_n"))) for p in fractions]
+
+    def covered(first: Column, last: Column) -> list[Column]:
+        return [(first <= target) & (target <= last) for target in targets]
+
+    holding = spans.where(reduce(or_, covered(F.col("_start") + 1, F.col("_start") + F.col("_held")))).drop("_held")
+    holding, holding_keys = _renamed(holding, [*keys, BUCKET_COL], "_o")
+    # At most one bucket per group and fraction; adaptive execution picks the join by its measured size.
+    near = known.join(holding, _null_safe([*keys, BUCKET_COL], holding_keys), "inner").drop(*holding_keys)
+
+    running = Window.partitionBy(*keys, BUCKET_COL).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("_last", F.col("_start") + F.sum(COUNT_COL).over(running))
+    covers = covered(F.col("_last") - F.col(COUNT_COL) + 1, F.col("_last"))
     picks = [F.max(F.when(c, F.col(value))).alias(f"_q{i}") for i, c in enumerate(covers)]
-    chosen = located.where(any_cover).groupBy(*keys).agg(*picks)
+    chosen = ranked.where(reduce(or_, covers)).groupBy(*keys).agg(*picks)
     return chosen.select(*keys, F.array(*[F.col(f"_q{i}") for i in range(len(fractions))]).alias("_q"))
 
 

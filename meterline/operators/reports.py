@@ -19,7 +19,6 @@ from meterline.operators.quantiles import (
     attach_quantiles,
     quantiles_from_counts,
     value_counts,
-    with_exact_quantiles,
 )
 
 # Relative rank error of the sketch quantiles is 1 / accuracy.
@@ -179,8 +178,18 @@ def hourly_pickups(trips: DataFrame, method: str = "distributed", accuracy: int
     hourly = trips.withColumn("pickup_hour", F.hour(ts))
     measures = [F.count("VendorID").alias("pickup_count"), F.stddev_samp("total_amount").alias("price_stddev")]
     if method == "distributed":
-        agg = with_exact_quantiles(hourly.groupBy("pickup_hour").agg(*measures), hourly, ["pickup_hour"],
-                                   "trip_distance", [0.9])
+        # One scan: the count and the deviation come from partial sums per (hour, distance).
+        n = F.count("total_amount")
+        counts = value_counts(hourly, ["pickup_hour"], "trip_distance", F.count("VendorID").alias("_vendors"),
+                              n.alias("_n"), F.avg("total_amount").alias("_mean"),
+                              (F.var_pop("total_amount") * n).alias("_squares"))
+        total, mean = F.sum("_n"), F.try_divide(F.sum(F.col("_n") * F.col("_mean")), F.sum("_n"))
+        squares = F.sum(F.col("_squares") + F.col("_n") * F.col("_mean") * F.col("_mean")) - total * mean * mean
+        base = counts.groupBy("pickup_hour").agg(
+            F.sum("_vendors").alias("pickup_count"),
+            F.sqrt(F.greatest(F.try_divide(squares, total - 1), F.lit(0.0))).alias("_deviation"), total.alias("_total"))
+        base = base.select("pickup_hour", "pickup_count", F.when(F.col("_total") > 1, F.col("_deviation")).alias("price_stddev"))
+        agg = attach_quantiles(base, quantiles_from_counts(counts, ["pickup_hour"], "trip_distance", [0.9]), ["pickup_hour"])
     else:
         agg = hourly.groupBy("pickup_hour").agg(
             *measures, F.array(F.percentile_approx("trip_distance", 0.9, accuracy)).alias("_q")

@@ -36,7 +36,6 @@ from meterline.plans.trips import load_raw_trips, prepared_trips, report_cleanin
 from meterline.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from meterline.session import use_utc
 from meterline.sources import read_table
-from meterline.sources.tables import spread_over_cores
 
 log = logging.getLogger("meterline")
 
@@ -73,16 +72,22 @@ def featured_split(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int =
     """Split, fit the features on the training side, and persist both featured sides.
 
     The split model columns are persisted once, so the raw trips are read and parsed in one pass
-    instead of once for the indexer fit and once per side.
+    instead of once for the indexer fit and once per side. The featured sides always have as many
+    partitions as the session's ``spark.sql.shuffle.partitions``, whatever the files or cores: tree
+    ensembles sample by partition, so another layout would grow other trees.
     """
     columns = list(dict.fromkeys([*TRIP_COLUMNS, *_MODEL_COLUMNS]))
-    split = split_prepared(prepared.select(*columns), train, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = split_prepared(prepared.select(*columns), train, seed).select(*_MODEL_COLUMNS, SPLIT_COL)
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        train_rows, test_rows = train_test(split)
-        pipeline = fit_features(train_rows)
+        pipeline = fit_features(train_test(split)[0])
         keep = [FEATURES_COL, DURATION_LABEL, LONG_TRIP_LABEL]
-        ftrain = spread_over_cores(pipeline.transform(train_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
-        ftest = spread_over_cores(pipeline.transform(test_rows).select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+        ftrain, ftest = (
+            pipeline.transform(rows.repartition(parts, *_MODEL_COLUMNS).sortWithinPartitions(*_MODEL_COLUMNS))
+            .select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+            for rows in train_test(split)
+        )
         sizes = {"train": ftrain.count(), "test": ftest.count()}
     finally:
         split.unpersist()
@@ -95,11 +100,9 @@ def study_split(spark: SparkSession, tables_dir: str) -> FeaturedSplit:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every prepared trip featured with the pipeline fitted on the training side."""
+    """Every prepared trip featured with a pipeline fitted on all of them."""
     prepared = prepared_trips(spark, tables_dir)
-    train_rows, _ = train_test(split_prepared(prepared))
-    pipeline = fit_features(train_rows)
-    return featured_rows(pipeline, prepared)
+    return featured_rows(fit_features(prepared), prepared)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def event_stream(spark: SparkSession, tables_dir: str | None = None, path: str |
 
 
 def events_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All messages decoded as a batch, spread over the cores for the JSON parsing."""
+    """All messages decoded as a batch."""
     use_utc(spark)
-    return decode_events(read_table(spark, tables_dir, MESSAGES, spread=True, schema=MESSAGE_SCHEMA))
+    return decode_events(read_table(spark, tables_dir, MESSAGES, schema=MESSAGE_SCHEMA))
 
 
 def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per decoding outcome (null_value, not_object, no_event_time, ok)."""
     use_utc(spark)
-    return decode_audit(read_table(spark, tables_dir, MESSAGES, spread=True, schema=MESSAGE_SCHEMA))
+    return decode_audit(read_table(spark, tables_dir, MESSAGES, schema=MESSAGE_SCHEMA))
 
 
 def finance_location_monitor(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -122,4 +122,4 @@ def event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per arrival-delay class (receive time minus event time), to choose the monitors'
     watermark delays from the data."""
     use_utc(spark)
-    return lateness_profile(read_table(spark, tables_dir, MESSAGES, spread=True, schema=MESSAGE_SCHEMA))
+    return lateness_profile(read_table(spark, tables_dir, MESSAGES, schema=MESSAGE_SCHEMA))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline import operators as ops
 from meterline.schemas import RAW_TRIP_SCHEMA
-from meterline.session import use_utc
+from meterline.session import announce, use_utc
 from meterline.sources import read_table
 
 log = logging.getLogger("meterline")
@@ -31,7 +31,7 @@ def report_cleaning(audit: DataFrame) -> dict[str, int]:
     """Log and return the loaded / kept / removed counts of a one-row audit."""
     row = audit.first()
     counts = {"rows_loaded": row["rows_loaded"], "rows_kept": row["rows_kept"], "rows_removed": row["rows_removed"]}
-    log.info("trip cleaning: %(rows_loaded)d loaded, %(rows_kept)d kept, %(rows_removed)d removed", counts)
+    announce(log, "trip cleaning: %(rows_loaded)d loaded, %(rows_kept)d kept, %(rows_removed)d removed", counts)
     return counts
 
 

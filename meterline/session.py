@@ -61,6 +61,14 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def announce(logger: logging.Logger, message: str, values: dict) -> None:
+    """Tell the user of a job what it counted: through the logger if that shows it, else by printing."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info(message, values)
+    else:
+        print(message % values)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

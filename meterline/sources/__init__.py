@@ -2,7 +2,6 @@
 
 from meterline.sources.messages import read_message_stream, single_file_glob
 from meterline.sources.reports import read_report, write_report
-from meterline.sources.synthetic import generate_trips
 from meterline.sources.tables import read_table
 from meterline.sources.trips import (
     parse_trip_line,
@@ -14,7 +13,6 @@ from meterline.sources.trips import (
 )
 
 __all__ = [
-    "generate_trips",
     "parse_trip_line",
     "preview",
     "raw_trips_from_lines",

@@ -5,29 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterline.session import table_path
+from meterline.session import new_work_path, table_path
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False,
-               schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and projections are pushed into the scan.
 
     ``schema`` declares the columns instead of taking them from the files (a missing column reads as
-    NULL, extra columns are ignored). ``spread=True`` suits CPU-heavy per-row work (JSON parsing):
-    see :func:`spread_over_cores`.
+    NULL, extra columns are ignored).
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread_over_cores(df) if spread else df
+    return reader.parquet(table_path(tables_dir, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Give the rows at least one partition per core.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the session's shared folder and read it back.
 
-    A small table stored as one Parquet row group scans as a single task; CPU-heavy work on it
-    (JSON parsing, iterative model training) would then run on one core. One round-robin shuffle
-    spreads it. An input that already has at least as many partitions as cores, as any large table
-    does, is returned unchanged.
+    What follows starts from files that every executor can read: it is computed once, and a lost
+    executor costs a reread instead of the whole lineage. The files stay in the shared folder.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meterline.functions.calendar import TRIP_TIME_PATTERN
-from meterline.schemas import RAW_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from meterline.schemas import RAW_TRIP_SCHEMA, TRIP_SCHEMA
+
+# Text of a decimal number, with an optional exponent.
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Reader options shared by files and lines: keep malformed rows, parse times with one exact
 # pattern and never fall back to a lenient parser, and never trim values.
@@ -23,6 +26,7 @@ CSV_OPTIONS = {
     "enableDateTimeParsingFallback": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 
 
@@ -31,7 +35,8 @@ def read_trips(spark: SparkSession, path: str | list[str], schema: StructType =
 
     The header line of each file is skipped; the declared schema is used instead of inference.
     """
-    return spark.read.options(**CSV_OPTIONS).option("header", "true").schema(schema).csv(path)
+    read = spark.read.options(**CSV_OPTIONS).option("header", "true").schema(_numbers_as_text(schema)).csv(path)
+    return read.select(*[_typed(F.col(field.name), field) for field in schema])
 
 
 def read_raw_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -42,7 +47,20 @@ def read_raw_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def parse_trip_line(line: Column | str, schema: StructType = TRIP_SCHEMA) -> Column:
     """A struct of the trip fields parsed from one CSV line by position."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_csv(c, schema.simpleString(), CSV_OPTIONS)
+    return F.from_csv(c, _numbers_as_text(schema).simpleString(), CSV_OPTIONS)
+
+
+def _numbers_as_text(schema: StructType) -> StructType:
+    """The schema to parse with: the parser's own reading of decimals also takes padding, type suffixes
+    and hexadecimal text."""
+    return StructType([StructField(f.name, StringType() if f.dataType == DoubleType() else f.dataType) for f in schema])
+
+
+def _typed(value: Column, field: StructField) -> Column:
+    """``value`` as parsed by :func:`_numbers_as_text`, in the type of ``field``."""
+    if field.dataType == DoubleType():
+        value = F.when(value.rlike(DECIMAL), value.try_cast("double"))
+    return value.alias(field.name)
 
 
 def trips_from_lines(lines: DataFrame, schema: StructType = TRIP_SCHEMA, line_col: str = "line",
@@ -53,7 +71,7 @@ def trips_from_lines(lines: DataFrame, schema: StructType = TRIP_SCHEMA, line_co
     over however many partitions hold the lines, with no shuffle.
     """
     parsed = lines.where(F.col(line_number_col) > 1).select(parse_trip_line(line_col, schema).alias("_trip"))
-    return parsed.select(*[F.col("_trip")[name].alias(name) for name in TRIP_COLUMNS])
+    return parsed.select(*[_typed(F.col("_trip")[field.name], field) for field in schema])
 
 
 def raw_trips_from_lines(lines: DataFrame, **kwargs) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.events import (
-    CORRUPT_FIELD,
+    enclosed_event,
     iso_event_time,
     message_text,
-    parse_event_json,
-    parse_event_json_checked,
-    starts_like_object,
+    parse_enclosed,
 )
 from meterline.schemas import EVENT_FIELDS
 
@@ -33,8 +31,8 @@ def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
 
 def decode_events_with(messages: DataFrame, value: str = "value", *carry: str) -> DataFrame:
     """:func:`decode_events`, carrying extra message columns (such as the receive time) along."""
-    row = F.struct(*[F.col(c) for c in carry], parse_event_json(message_text(value)).alias("_e"))
-    parsed = messages.select(F.inline(F.array(row)))
+    row = F.struct(*[F.col(c) for c in carry], parse_enclosed(message_text(value)).alias("_e"))
+    parsed = messages.select(F.inline(F.array(row))).withColumn("_e", enclosed_event("_e"))
     fields = parsed.select(*carry, *[F.col("_e")[name].alias(name) for name in EVENT_FIELDS])
     return fields.withColumn("event_time", iso_event_time("timestamp"))
 
@@ -52,22 +50,16 @@ def filter_category(events: DataFrame, category: str = "finance") -> DataFrame:
 def decode_audit(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages per decoding outcome, all four outcomes present (0 allowed).
 
-    Each message is parsed once: text starting with '{' that the parser does not flag as corrupt
-    is a JSON object ('{}' included); arrays, null, numbers, junk and truncated text are not. One
+    Each message is parsed once: text that is exactly one JSON object ('{}' included) is an event;
+    arrays, null, numbers, junk, truncated text and text with anything after the object are not. One
     global aggregate of four conditional counts, then ``stack`` into rows: a single pass with no
     shuffle of keys.
     """
-    text = message_text(value)
-    row = F.struct(
-        F.col(value).isNull().alias("_null"),
-        starts_like_object(text).alias("_brace"),
-        parse_event_json_checked(text).alias("_e"),
-    )
-    parsed = messages.select(F.inline(F.array(row)))
-    is_object = F.col("_brace") & F.col("_e")[CORRUPT_FIELD].isNull()
+    row = F.struct(F.col(value).isNull().alias("_null"), parse_enclosed(message_text(value)).alias("_e"))
+    parsed = messages.select(F.inline(F.array(row))).withColumn("_e", enclosed_event("_e"))
     outcome = (
         F.when(F.col("_null"), F.lit(OUTCOMES[0]))
-        .when(~is_object, F.lit(OUTCOMES[1]))
+        .when(F.col("_e").isNull(), F.lit(OUTCOMES[1]))
         .when(iso_event_time(F.col("_e")["timestamp"]).isNull(), F.lit(OUTCOMES[2]))
         .otherwise(F.lit(OUTCOMES[3]))
     )

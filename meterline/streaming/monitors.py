@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from meterline.streaming.decode import filter_category
 
 
+# Tasks that share the repeats of one session within a micro-batch of a stream.
+SESSION_SALTS = 16
+
+
 def bound_lateness(events: DataFrame, delay: str) -> DataFrame:
     """Declare the event-time watermark: ``delay`` behind the latest event time seen."""
     return events.withWatermark("event_time", delay)
@@ -59,6 +63,10 @@ def distinct_window_sessions(events: DataFrame, width: str = "5 minutes", delay:
     """
     timed = _timed(events, delay)
     triples = timed.select(F.window("event_time", width).alias("window"), "location", "session_id")
+    if events.isStreaming:
+        # A stream has no map-side step here: drop most repeats of a busy session in many tasks first.
+        salted = triples.withColumn("_salt", F.floor(F.rand() * SESSION_SALTS))
+        triples = salted.dropDuplicates(["window", "location", "session_id", "_salt"]).drop("_salt")
     return triples.dropDuplicates(["window", "location", "session_id"])
 
 

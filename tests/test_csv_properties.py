@@ -26,8 +26,9 @@ time_text = st.one_of(
     st.sampled_from(["2015-02-30 10:00:00", "2015-02-03T10:05:27", "02/14/2015 08:15", "unknown",
                      "2015-02-03 25:61:00"]),
 )
-double_text = st.one_of(st.decimals(-1000, 1000, places=2, allow_nan=False).map(str), st.sampled_from(["abc", "1.5"]))
-flag_text = st.sampled_from(["N", "Y", "n", '"N"', '"Y"'])
+double_text = st.one_of(st.decimals(-1000, 1000, places=2, allow_nan=False).map(str), st.sampled_from(
+    ["abc", "1.5", " 1.5", "1.5 ", "1.5d", "2f", "0x1p3", "1e2", "-.5", "3.", "NaN", "Infinity"]))
+flag_text = st.sampled_from(["N", "Y", "n", '"N"', '"Y"', '"N\\"', '"a""b"', '"a,b"', "N\\"])
 
 
 def _field(name):
@@ -65,10 +66,7 @@ def _expected(text):
         elif name in STRINGS:
             row.append(f)
         else:
-            try:
-                row.append(float(f))
-            except ValueError:
-                row.append(None)
+            row.append(float(f) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", f) else None)
     return tuple(row)
 
 

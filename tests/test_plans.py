@@ -69,7 +69,6 @@ def test_message_json_is_parsed_once_per_row(spark, sf0001, capsys):
 
 def test_exact_quantiles_do_not_gather_groups(spark, sf0001, capsys):
     plan = _plan(reports.weekday_income_exact(spark, sf0001), capsys)
-    assert "rangepartitioning" in plan.lower()
     assert "percentile" not in plan.lower()
     assert "SinglePartition" not in plan
 
@@ -83,8 +82,13 @@ def test_trip_times_are_parsed_once_and_unused_columns_pruned(spark, sf0001, cap
     assert len(parsing) == 1 and "Generate" in parsing[0]
 
 
-def test_weekday_quartiles_share_one_scan_with_the_counts(spark, sf0001, capsys):
-    df = reports.weekday_income_exact(spark, sf0001)
-    df.collect()
-    final = _plan(df, capsys).split("Initial Plan")[0]
-    assert final.count("Scan parquet") == 1
+@pytest.mark.parametrize("report", [reports.weekday_income_exact, reports.hourly_pickups_exact], ids=lambda r: r.__name__)
+def test_quantile_reports_scan_the_trips_once(spark, sf0001, capsys, monkeypatch, report):
+    from meterline.operators import quantiles
+
+    scans = []
+    stored = quantiles.stored
+    monkeypatch.setattr(quantiles, "stored", lambda df, purpose: scans.append(_plan(df, capsys)) or stored(df, purpose))
+    later = _plan(report(spark, sf0001), capsys)
+    assert len(scans) == 1 and scans[0].count("Scan parquet") == 2 * scans[0].count("\n(1) Scan parquet")
+    assert "yellow_trips" not in later

@@ -48,3 +48,18 @@ def test_two_key_groups(spark):
     for (a, b), q in got.items():
         n = a * 10 + b + 1
         assert q == float(max(1, math.ceil(0.5 * n)) - 1)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_quantiles_of_a_million_values_match_a_sort(spark, reuse):
+    """Also when Spark computes a shuffle twice: buckets must not depend on how rows are dealt out."""
+    df = spark.range(1_000_000, numPartitions=7).selectExpr("id % 2 as g", "pmod(xxhash64(id), 1000003) / 7.0D as v")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r["g"]: r["_q"] for r in exact_quantiles(df, ["g"], "v", [0.001, 0.5, 0.9], partitions=13).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    pdf = df.toPandas()
+    for group, values in pdf.groupby("g")["v"]:
+        ordered = values.sort_values().to_numpy()
+        assert got[group] == [ordered[math.ceil(p * len(ordered)) - 1] for p in (0.001, 0.5, 0.9)]

@@ -107,21 +107,6 @@ def test_csv_route_counts_sum_to_data_lines(spark, sf001):
     assert total == data_lines
 
 
-def test_generated_trips_do_not_depend_on_partitioning(spark):
-    from meterline.sources import generate_trips
-
-    one = generate_trips(spark, 3000, seed=7, partitions=1)
-    many = generate_trips(spark, 3000, seed=7, partitions=6)
-    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
-    prepared = ops.prepare_trips(one)
-    assert prepared.count() > 0.9 * 3000
-    shares = {r["passenger_count"]: r["count"] / 3000 for r in one.groupBy("passenger_count").count().collect()}
-    assert set(shares) == {1, 2, 3, 4, 5, 6}
-    assert shares[1] == pytest.approx(0.40, abs=0.04)
-    months = {r[0] for r in ops.parse_trip_times(one).select(F.month("pickup_datetime")).distinct().collect()}
-    assert months == {3}
-
-
 def test_report_folder_is_replaced_only_on_request(spark, scratch):
     report = spark.createDataFrame([("NE", "NE", 1)], ROUTE_REPORT_SCHEMA)
     path = write_report(report, os.path.join(scratch, "once"))
@@ -130,3 +115,11 @@ def test_report_folder_is_replaced_only_on_request(spark, scratch):
     newer = spark.createDataFrame([("SW", "NE", 2)], ROUTE_REPORT_SCHEMA)
     write_report(newer, path, replace=True)
     assert read_report(spark, path, ROUTE_REPORT_SCHEMA).collect() == newer.collect()
+
+
+def test_preview_shows_some_of_the_trips(spark, sf0001):
+    from meterline.plans.reports import trip_preview
+
+    trips = read_table(spark, sf0001, "yellow_trips")
+    shown = trip_preview(spark, sf0001)
+    assert 0 < shown.count() <= 20 and shown.subtract(trips.select(shown.columns)).count() == 0

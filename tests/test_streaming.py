@@ -227,3 +227,23 @@ def test_audit_is_not_fooled_by_a_payload_key_named_like_parser_fields(spark):
     payloads = ['{"_corrupt_record": "x", "timestamp": "2025-11-03T00:00:49Z"}']
     got = {r["outcome"]: r["messages"] for r in decode_audit(_messages(spark, payloads)).collect()}
     assert got["ok"] == 1
+
+
+def test_only_one_whole_json_object_is_an_event(spark):
+    """Made-up messages; only the first two texts are single JSON objects."""
+    from meterline.streaming.decode import decode_audit, decode_events
+
+    good = '{"user_id":"a","timestamp":"2025-11-03T10:00:00Z"}'
+    texts = [good, "{}", good + " trailing", good + good, good + "," + good, good + "]", '{},"x":{}', "{'user_id':'a'}", "[]", "null",
+             "1", "[" + good + "]", "", None]
+    messages = spark.createDataFrame([(i, t.encode() if t is not None else None) for i, t in enumerate(texts)], "n int, value binary")
+    assert [r["user_id"] for r in decode_events(messages).collect()] == ["a"] + [None] * 13
+    assert {r["outcome"]: r["messages"] for r in decode_audit(messages).collect()} == {
+        "null_value": 1, "not_object": 11, "no_event_time": 1, "ok": 1}
+
+
+def test_event_time_ends_with_the_text(spark):
+    from meterline.functions import iso_event_time
+
+    df = spark.createDataFrame([("2025-11-03T10:00:00Z\n",), ("2025-11-03T10:00:00\n",), ("2025-11-03T10:00:00Z",)], "t string")
+    assert [r[0] is None for r in df.select(iso_event_time("t")).collect()] == [True, True, False]
