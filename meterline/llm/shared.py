@@ -1,26 +1,13 @@
-"""Helpers shared by the corpus operators: word splitting, ASCII lower-casing and stored tables."""
+"""Helpers shared by the corpus operators: word splitting, ASCII and ASCII lower-casing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.session import new_work_path
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
     """Words of a text: runs of characters other than space and the control characters 9 to 13."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), "")
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    Later stages then start from files that every executor can read, so a lost executor costs a
-    reread instead of the whole lineage. The files stay in the shared folder.
-    """
-    path = new_work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
