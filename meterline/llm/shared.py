@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: word splitting, ASCII and ASCII lower-casing."""
+"""Helpers shared by the corpus operators: word splitting and ASCII lower-casing."""
 
 from __future__ import annotations
 
