@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, max_passes: float =
                                            "passes int, rest double")
     cut = _last_draws(docs.select(site, cell.alias("cell"), draw.alias("draw"), "text"), cells, quotas)
     blocks = max(1, math.ceil(budget / block_tokens))
-    drawn = docs.select(F.struct("*").alias("doc"), site, cell.alias("cell"), draw.alias("draw")).join(cut, "site")
+    drawn = docs.select(F.struct("*").alias("doc"), site, cell.alias("cell"), draw.alias("draw"))
+    drawn = drawn.join(F.broadcast(cut), "site")  # one row per source
     extra = (F.col("cell") < F.col("last_cell")) | ((F.col("cell") == F.col("last_cell")) & (F.col("draw") <= F.col("last_draw")))
     times = F.col("passes") + F.coalesce(extra, F.lit(False)).cast("int")
     drawn = drawn.where(times > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), times - 1)))

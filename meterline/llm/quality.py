@@ -68,15 +68,16 @@ def text_statistics(text: Column) -> Column:
     return measure(text)
 
 
-def fit_discriminant(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
-    """Fit on all rows of ``labelled`` (``text``, ``quality`` 0 or 1; rows without a label are ignored).
+def fit_discriminant(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant:
+    """Fit on all ``docs`` (``doc_id``, ``text``) with a row in ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Only sums of statistics and of their products leave the executors. ``shrinkage`` is the weight of the
+    Texts are measured before they meet their labels, so only statistics are shuffled, and only sums of statistics and of their products leave the executors. ``shrinkage`` is the weight of the
     diagonal in a class covariance. A class without rows takes the mean and spread of the other one;
     without any labelled row every score is one half.
     """
-    rows = labelled.where("quality in (0, 1)").select("quality", text_statistics(F.col("text")).alias("x"))
-    return _fit(rows, shrinkage)
+    measured = docs.select("doc_id", text_statistics(F.col("text")).alias("x"))
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    return _fit(measured.join(known, "doc_id").select("quality", "x"), shrinkage)
 
 
 def _fit(rows: DataFrame, shrinkage: float) -> Discriminant:

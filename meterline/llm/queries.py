@@ -60,8 +60,7 @@ def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> quality.Discriminant:
     """Quality classifier learnt from the labelled documents outside the held-out fold."""
-    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0).select("doc_id", "quality")
-    return quality.fit_discriminant(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_discriminant(docs.where(_fold(5) != 0), _table(spark, tables_dir, "labels"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,8 +74,8 @@ def test_discriminant_equals_gaussian_densities(spark):
 
 
 def test_quality_without_labels_or_text(spark):
-    docs = spark.createDataFrame([(None, None), ("", 3), ("word", None)], "text string, quality int")
-    scores = docs.select(quality.quality_score(F.col("text"), quality.fit_discriminant(docs)).alias("s")).collect()
+    docs = spark.createDataFrame([(1, None, None), (2, "", 3), (3, "word", None)], "doc_id long, text string, quality int")
+    scores = docs.select(quality.quality_score(F.col("text"), quality.fit_discriminant(docs, docs)).alias("s")).collect()
     assert [r["s"] for r in scores] == [0.5] * 3
 
 
