@@ -29,6 +29,13 @@ def _byte_classes() -> np.ndarray:
 CLASSES = _byte_classes()
 
 
+#: Shares of bytes in ordinary prose, and how many bytes or words of it are added to every text. Short texts
+#: say little by themselves, so their statistics stay near the usual ones.
+USUAL_SHARES = {SYMBOL: 0.001, UPPER: 0.03, DIGIT: 0.002, MARK: 0.03}
+USUAL_EXCLAMATIONS = 0.0005
+ADDED_BYTES, ADDED_WORDS = 200, 30
+
+
 def statistics(text: str | None) -> np.ndarray:
     """Transformed statistics of a whole text: logarithms of its length and of the shares of symbols,
     capitals, digits, punctuation and exclamation marks, word length, and how often words and word pairs
@@ -36,12 +43,13 @@ def statistics(text: str | None) -> np.ndarray:
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     counts = np.bincount(CLASSES[np.frombuffer(data, np.uint8)], minlength=LINE + 1)
-    size, n = len(data) + 1, len(words) + 1
-    share = lambda x: np.log(x / size + 0.002)
+    size, n = len(data) + ADDED_BYTES, len(words) + ADDED_WORDS
+    share = lambda count, usual: np.log((count + ADDED_BYTES * usual) / size)
     return np.array([
-        np.log(n), share(counts[SYMBOL]), share(counts[UPPER]), share(counts[DIGIT]), share(counts[MARK]),
-        share(data.count(b"!")), np.log(len(data) / n + 1), np.log(counts[LINE] / n + 0.01),
-        np.log((len(set(words)) + 1) / n) / np.log(n + 2), np.log((len(set(zip(words, words[1:]))) + 1) / n),
+        np.log(n), *(share(counts[kind], usual) for kind, usual in USUAL_SHARES.items()),
+        share(data.count(b"!"), USUAL_EXCLAMATIONS), np.log((len(data) + 6 * ADDED_WORDS) / n),
+        np.log((counts[LINE] + 1) / n), np.log((len(set(words)) + ADDED_WORDS) / n) / np.log(n),
+        np.log((len(set(zip(words, words[1:]))) + ADDED_WORDS) / n),
     ])
 
 
