@@ -136,7 +136,7 @@ def language_samples(labelled: DataFrame, texts_per_language: int = 100) -> dict
     known = known.select("lang", "text", F.xxhash64("text").alias("draw"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = known.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= texts_per_language)
-    rows = known.join(drawn, ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text")).collect()
+    rows = known.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["draw"])):
         samples.setdefault(row["lang"], []).append(row["text"])
