@@ -261,3 +261,14 @@ def test_preparation_tells_its_counts(spark, sf0001, capsys, caplog):
     caplog.set_level("WARNING", "meterline")
     kept = trips.trip_preparation(spark, sf0001).count()
     assert f"{kept} kept" in capsys.readouterr().out
+
+
+def test_study_carries_the_counts_of_its_steps(spark, sf0001):
+    from meterline.plans.trips import cleaning_audit
+
+    rows = jobs.duration_model_study(spark, sf0001).collect()
+    audit = cleaning_audit(spark, sf0001).first()
+    assert len(rows) == 6 and sum(r["is_best"] for r in rows) == 2
+    for r in rows:
+        assert (r["rows_loaded"], r["rows_kept"]) == (audit["rows_loaded"], audit["rows_kept"])
+        assert r["train_rows"] + r["test_rows"] == r["rows_kept"] and r["scenarios_scored"] > 0
