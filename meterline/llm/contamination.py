@@ -47,14 +47,18 @@ def find_windows(index: DataFrame, windows: DataFrame, rarest: int = 2, slop: in
     placed = different.select("window", F.posexplode("terms").alias("offset", "term")).join(counts, "term", "left")
     order = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "offset")
     anchors = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rarest)
-    needed = anchors.groupBy("window").agg(F.count("*").alias("needed"))
+    # One bit per rank: repeated rows of a document add nothing to what has been met.
+    bit = F.expr("shiftleft(1, rank - 1)")
+    needed = anchors.groupBy("window").agg(F.bit_or(bit).alias("needed"))
     shifts = F.when(F.col("rank") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slop), F.lit(slop)))
-    anchors = anchors.join(needed, "window").select("window", "needed", "offset", "term", F.explode(shifts).alias("shift"))
-    starts = index.join(anchors, "term").select(
-        "doc_id", "window", (F.col("position") - F.col("offset") + F.col("shift")).alias("start"), "offset", "needed")
-    met = starts.distinct() if slop else starts
-    met = met.groupBy("doc_id", "window", "start").agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
-    return met.where("n = needed").join(different, "window").select("doc_id", "start", "terms")
+    anchors = anchors.join(needed, "window").select(
+        "window", "needed", "offset", "term", bit.alias("bit"), F.explode(shifts).alias("shift"))
+    met = (
+        index.join(anchors, "term")
+        .groupBy("doc_id", "window", (F.col("position") - F.col("offset") + F.col("shift")).alias("start"))
+        .agg(F.bit_or("bit").alias("met"), F.first("needed").alias("needed"))
+    )
+    return met.where("met = needed").join(different, "window").select("doc_id", "start", "terms")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
@@ -111,27 +111,32 @@ def _estimated_windows(batches: Iterator[pd.DataFrame], size: int, sketch) -> It
             yield pd.concat(parts)
 
 
-def _without(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text, starts in zip(batch["text"], batch["starts"]):
-            words = split_words(text)
-            total = len(words)
-            if starts is not None and len(starts):
-                edges = np.zeros(total + 1, np.int64)
-                starts = np.unique(starts)
-                edges[starts] += 1
-                np.subtract.at(edges, np.minimum(starts + size, total), 1)
-                words = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:total] == 0)]
-            rows.append((total, total - len(words), b" ".join(words).decode()))
-        yield pd.DataFrame({"doc_id": batch["doc_id"]}).assign(
-            **{name: [row[i] for row in rows] for i, name in enumerate(("n_words", "n_removed", "kept_text"))})
+def without_windows(text: Column, starts: Column, size: int) -> Column:
+    """Struct of ``n_words``, ``n_removed`` and ``kept_text`` of a text without its windows at ``starts``."""
+
+    @F.pandas_udf("n_words long, n_removed long, kept_text string")
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        rows = [_without(split_words(text), at, size) for text, at in zip(texts, places)]
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
+
+    return cut(text, starts)
+
+
+def _without(words: list[bytes], starts: np.ndarray | None, size: int) -> tuple[int, int, str]:
+    total = len(words)
+    if starts is not None and len(starts):
+        edges = np.zeros(total + 1, np.int64)
+        starts = np.unique(starts)
+        edges[starts] += 1
+        np.subtract.at(edges, np.minimum(starts + size, total), 1)
+        words = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:total] == 0)]
+    return total, total - len(words), b" ".join(words).decode()
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     """Remove every word inside a window of ``size`` words that also starts in a document of smaller id.
 
-    ``docs`` has ``doc_id``, unique and not null, and ``text``. Windows are judged on the input, not on
+    ``docs`` has ``doc_id`` and ``text``; a text without an id is kept whole and is no one's predecessor. Windows are judged on the input, not on
     what is left of it. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the kept words
     joined by one blank. A null text has no words; equal rows get equal results.
     """
@@ -147,5 +152,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         windows.join(firsts, ["anchor", "window"]).where("doc_id > first")
         .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("at").alias("starts"))
     )
-    return docs.join(starts, F.col("doc_id") == F.col("cut_id"), "left").select("doc_id", "text", "starts").mapInPandas(
-        partial(_without, size=size), "doc_id long, n_words long, n_removed long, kept_text string")
+    joined = docs.join(starts, F.col("doc_id") == F.col("cut_id"), "left")
+    return joined.select("doc_id", without_windows(F.col("text"), F.col("starts"), size).alias("cut")).select("doc_id", "cut.*")

@@ -68,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow")
     places = located.select(F.concat("host", "path").alias("place")).distinct()
     # Every place also has the empty token, under which rules without a literal token are filed.
     tokens = places.select("place", F.explode(F.array_distinct(F.concat(
-        F.split(F.lower("place"), "[^a-z0-9]+"), F.array(F.lit(""))))).alias("token"))
+        F.split(F.translate("place", UPPER, LOWER), "[^a-z0-9]+"), F.array(F.lit(""))))).alias("token"))
     rows = [(r.name, r.verdict, r.pattern, [t.lower() for t in r.tokens] or [""], r.weight) for r in rules]
     table = spark.createDataFrame(rows, RULE_SCHEMA)
     fitting = (

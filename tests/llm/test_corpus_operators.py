@@ -267,3 +267,20 @@ def test_mixing_draws_each_source_to_its_budget(spark, nothing):
 def test_kept_text_digest_of_an_empty_document(spark):
     row = passages.remove_repeated_passages(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert hashlib.sha256(row["kept_text"].encode()).hexdigest() == hashlib.sha256(b"").hexdigest()
+
+
+def test_repeated_rows_and_null_ids_get_the_results_of_their_texts(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    big = 2 ** 62 + 1
+    rows = [(big, "before " + passage), (big, "before " + passage), (big + 1, passage), (None, passage), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(5, 17)))], "item_id long, text string")
+    found = contamination.find_contamination(docs, items).collect()
+    assert sorted((r["doc_id"] or 0, r["n_hit"]) for r in found) == [(0, 0), (0, 12), (big, 12), (big, 12), (big + 1, 12)]
+    cut = passages.remove_repeated_passages(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in cut) == [
+        (0, 0, 0), (0, 60, 0), (big, 61, 0), (big, 61, 0), (big + 1, 60, 60)]
+    groups = simhash.near_duplicates(docs).collect()
+    assert len(groups) == 5 and {r["component_id"] for r in groups if r["doc_id"] == big} == {big}
+    assert site_spread.remove_boilerplate(docs.withColumn("source", docs["text"])).count() == 5
+    assert len(mixing.mix_sources(docs.selectExpr("*", "'site' as source")).collect()) == 5
