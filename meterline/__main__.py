@@ -23,16 +23,18 @@ JOBS = {
         "tip_distribution_report", "top_routes", "route_matrix", "hourly_timeline", "report_readback",
         "enriched_trips", "trip_preview", "weekday_income_exact", "hourly_pickups_exact",
         "cleaned_tip_distribution", "trip_csv_load", "raw_trip_csv_load", "csv_route_report",
-        "trip_quality_audit", "route_income_matrix", "weekday_hour_pickups",
+        "trip_quality_audit", "route_income_matrix", "weekday_hour_pickups", "trip_history",
+        "pickup_demand_forecast", "pickup_hotspots",
     ),
     trips: (
         "trip_preparation", "cleaning_audit", "duration_summary", "category_distribution", "duration_by_hour",
-        "duration_by_weekday", "duration_by_passengers",
+        "duration_by_weekday", "duration_by_passengers", "feature_correlations",
     ),
     monitors: (
         "event_decode", "event_decode_audit", "finance_location_monitor", "device_usage_monitor",
         "active_sessions_monitor", "article_spike_monitor", "bot_user_monitor", "article_window_counts",
         "sessions_per_window", "message_delivery_audit", "event_lateness_profile",
+        "event_archive", "reader_visits", "daily_top_stories",
     ),
     models: (
         "feature_table", "train_test_split", "linear_duration", "forest_duration", "boosted_duration",

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators import readership
 from meterline.schemas import MESSAGE_SCHEMA
 from meterline.session import table_path, use_utc
 from meterline.sources import read_message_stream, read_table, single_file_glob
 from meterline.streaming import monitors as mon
+from meterline.streaming.archive import archive_views, distinct_views
 from meterline.streaming.decode import decode_audit, decode_events, delivery_audit, lateness_profile
 from meterline.streaming.runner import StreamRun, complete_result, final_updates, run_until_caught_up
 
@@ -123,3 +125,27 @@ def event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     watermark delays from the data."""
     use_utc(spark)
     return lateness_profile(read_table(spark, tables_dir, MESSAGES, schema=MESSAGE_SCHEMA))
+
+
+def event_archive(spark: SparkSession, tables_dir: str, run: StreamRun | None = None,
+                  quarantine: str | None = None) -> DataFrame:
+    """Stream the topic into a table of article views by date, each view once, unusable messages apart."""
+    run = run or StreamRun.fresh(spark, "event_archive")
+    return archive_views(message_stream(spark, tables_dir), run, quarantine or f"{run.table}-quarantine")
+
+
+def views_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable view once, as a batch."""
+    use_utc(spark)
+    return distinct_views(read_table(spark, tables_dir, MESSAGES, schema=MESSAGE_SCHEMA))
+
+
+def reader_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each reader, ended by 30 minutes without a view: how long and how much people read."""
+    return readership.reader_visits(views_batch(spark, tables_dir))
+
+
+def daily_top_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most viewed articles per day and location without likely bots, for the morning report."""
+    bots = mon.bot_users(events_batch(spark, tables_dir), "1 minute", 20, delay=None)
+    return readership.daily_top_stories(views_batch(spark, tables_dir), bots)

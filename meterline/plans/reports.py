@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import operators as ops
+from meterline.operators import demand
+from meterline.operators.history import add_to_history, typed_raw_trips
+from meterline.plans.trips import RAW_TRIPS, load_raw_trips
 from meterline.schemas import (
     DESTINATION_INCOME_SCHEMA,
     HOURLY_PICKUPS_SCHEMA,
@@ -178,3 +181,24 @@ def route_income_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekday_hour_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, known-vendor pickups and mean income per (weekday, hour): the data of a demand heatmap."""
     return ops.weekday_hour_pickups(ops.with_weekday_name(load_trips(spark, tables_dir)))
+
+
+def trip_history(spark: SparkSession, tables_dir: str, history: str | None = None, undated: str | None = None) -> DataFrame:
+    """Typed, CSV and raw trips merged into one stored history by pickup date, every record once."""
+    sources = {
+        TRIPS: load_trips(spark, tables_dir),
+        CSV_LINES: load_csv_trips(spark, tables_dir),
+        RAW_TRIPS: typed_raw_trips(load_raw_trips(spark, tables_dir)),
+    }
+    history = history or new_work_path(spark, "trip_history")
+    return add_to_history(sources, history, undated or f"{history}-undated")
+
+
+def pickup_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per quadrant and hour of the last week of January 2015, forecast from the weeks before."""
+    return demand.pickup_demand_forecast(load_trips(spark, tables_dir))
+
+
+def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 spots around which pickups gather, to place stands and waiting drivers."""
+    return demand.pickup_hotspots(load_trips(spark, tables_dir))

@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import operators as ops
+from meterline.ml.features import DURATION_LABEL, NUMERIC_FEATURES
+from meterline.operators.demand import correlations
 from meterline.schemas import RAW_TRIP_SCHEMA
 from meterline.session import announce, use_utc
 from meterline.sources import read_table
@@ -15,6 +17,9 @@ log = logging.getLogger("meterline")
 
 RAW_TRIPS = "trip_records_raw"
 
+# Columns whose correlations are reported: every numeric model feature, then the label.
+CORRELATED = (*NUMERIC_FEATURES, DURATION_LABEL)
+
 
 def load_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip records; an unreadable path raises instead of yielding invented rows."""
@@ -73,3 +78,8 @@ def duration_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duration_by_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean duration, mean meter distance and count of cleaned trips per passenger count."""
     return ops.duration_by_passengers(prepared_trips(spark, tables_dir))
+
+
+def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of every pair of numeric trip features and trip minutes."""
+    return correlations(prepared_trips(spark, tables_dir), CORRELATED)

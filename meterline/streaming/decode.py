@@ -47,6 +47,22 @@ def filter_category(events: DataFrame, category: str = "finance") -> DataFrame:
     return events.where(F.col("category") == F.lit(category))
 
 
+def decode_with_outcome(messages: DataFrame, value: str = "value", *carry: str) -> DataFrame:
+    """:func:`decode_events_with` plus the decoding ``outcome`` of each message, from the same parse."""
+    row = F.struct(*[F.col(c) for c in carry], F.col(value).isNull().alias("_null"),
+                   parse_enclosed(message_text(value)).alias("_e"))
+    parsed = messages.select(F.inline(F.array(row))).withColumn("_e", enclosed_event("_e"))
+    event_time = iso_event_time(F.col("_e")["timestamp"])
+    outcome = (
+        F.when(F.col("_null"), F.lit(OUTCOMES[0]))
+        .when(F.col("_e").isNull(), F.lit(OUTCOMES[1]))
+        .when(event_time.isNull(), F.lit(OUTCOMES[2]))
+        .otherwise(F.lit(OUTCOMES[3]))
+    )
+    fields = [F.col("_e")[name].alias(name) for name in EVENT_FIELDS]
+    return parsed.select(*carry, *fields, event_time.alias("event_time"), outcome.alias("outcome"))
+
+
 def decode_audit(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages per decoding outcome, all four outcomes present (0 allowed).
 
@@ -55,15 +71,7 @@ def decode_audit(messages: DataFrame, value: str = "value") -> DataFrame:
     global aggregate of four conditional counts, then ``stack`` into rows: a single pass with no
     shuffle of keys.
     """
-    row = F.struct(F.col(value).isNull().alias("_null"), parse_enclosed(message_text(value)).alias("_e"))
-    parsed = messages.select(F.inline(F.array(row))).withColumn("_e", enclosed_event("_e"))
-    outcome = (
-        F.when(F.col("_null"), F.lit(OUTCOMES[0]))
-        .when(F.col("_e").isNull(), F.lit(OUTCOMES[1]))
-        .when(iso_event_time(F.col("_e")["timestamp"]).isNull(), F.lit(OUTCOMES[2]))
-        .otherwise(F.lit(OUTCOMES[3]))
-    )
-    tagged = parsed.select(outcome.alias("outcome"))
+    tagged = decode_with_outcome(messages, value).select("outcome")
     counts = tagged.agg(*[F.count_if(F.col("outcome") == F.lit(o)).alias(o) for o in OUTCOMES])
     stack_args = ", ".join(f"'{o}', `{o}`" for o in OUTCOMES)
     return counts.select(F.expr(f"stack({len(OUTCOMES)}, {stack_args}) AS (outcome, messages)"))
