@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
@@ -111,15 +111,11 @@ def _estimated_windows(batches: Iterator[pd.DataFrame], size: int, sketch) -> It
             yield pd.concat(parts)
 
 
-def without_windows(text: Column, starts: Column, size: int) -> Column:
-    """Struct of ``n_words``, ``n_removed`` and ``kept_text`` of a text without its windows at ``starts``."""
-
-    @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = [_without(split_words(text), at, size) for text, at in zip(texts, places)]
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
-
-    return cut(text, starts)
+def _cut(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [_without(split_words(text), at, size) for text, at in zip(batch["text"], batch["starts"])]
+        cut = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
+        yield pd.concat([batch["doc_id"], cut], axis=1)
 
 
 def _without(words: list[bytes], starts: np.ndarray | None, size: int) -> tuple[int, int, str]:
@@ -153,4 +149,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
         .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("at").alias("starts"))
     )
     joined = docs.join(starts, F.col("doc_id") == F.col("cut_id"), "left")
-    return joined.select("doc_id", without_windows(F.col("text"), F.col("starts"), size).alias("cut")).select("doc_id", "cut.*")
+    # Ids travel as text: pandas would turn whole numbers next to a null into inexact ones.
+    cut = joined.select(F.col("doc_id").cast("string"), "text", "starts").mapInPandas(
+        partial(_cut, size=size), "doc_id string, n_words long, n_removed long, kept_text string")
+    return cut.withColumn("doc_id", F.col("doc_id").cast("long"))
