@@ -40,7 +40,7 @@ JOBS = {
         "feature_table", "train_test_split", "linear_duration", "forest_duration", "boosted_duration",
         "forest_importances", "logistic_long_trip", "forest_long_trip", "boosted_long_trip", "model_comparison",
         "scenario_predictions",
-        "batch_duration_scoring", "duration_model_study",
+        "batch_duration_scoring", "duration_model_study", "duration_model_tuning",
     ),
 }
 

@@ -13,10 +13,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from meterline.ml.features import DURATION_LABEL, FEATURES_COL, LONG_TRIP_LABEL
 from meterline.ml.metrics import classification_metrics, positive_score, regression_metrics, roc_auc
@@ -34,6 +36,7 @@ class TreeSize:
 
 FOREST = TreeSize(trees=50, depth=10)
 BOOSTING = TreeSize(trees=50, depth=8)
+FOREST_CANDIDATES = [TreeSize(trees, depth) for trees in (20, 50) for depth in (5, 10)]
 BOOSTING_STEP = 0.1
 
 
@@ -110,6 +113,18 @@ CLASSIFICATION_ROW = StructType(
     ]
 )
 
+TUNING_ROW = StructType(
+    [
+        StructField("trees", IntegerType(), False),
+        StructField("depth", IntegerType(), False),
+        StructField("cv_rmse", DoubleType(), True),
+        StructField("is_best", BooleanType(), True),
+        StructField("test_rows", LongType(), True),
+        StructField("test_rmse", DoubleType(), True),
+        StructField("test_r2", DoubleType(), True),
+    ]
+)
+
 COMPARISON_ROW = StructType(
     [
         StructField("model", StringType(), False),
@@ -161,6 +176,28 @@ def fit_and_score(spec: ModelSpec, train: DataFrame, test: DataFrame) -> tuple[o
     return model, {"model": spec.name, "task": spec.task, **metrics}
 
 
+def tune_forest(train: DataFrame, test: DataFrame, sizes: list[TreeSize] = FOREST_CANDIDATES, folds: int = 3,
+                seed: int = SEED) -> list[dict]:
+    """Cross-validate duration forests of several sizes on the training rows, and score the best on the test rows.
+
+    All sizes share the folds. The lowest mean RMSE wins, ties going to fewer trees, then to less depth; the
+    winner is fitted again on all training rows. One row per size, test metrics on the winner's alone.
+    """
+    sizes = sorted(sizes, key=lambda size: (size.trees, size.depth))
+    forest = forest_duration(seed=seed)
+    grid = [{forest.numTrees: size.trees, forest.maxDepth: size.depth} for size in sizes]
+    rmse = RegressionEvaluator(labelCol=DURATION_LABEL, metricName="rmse")
+    search = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=rmse, numFolds=folds, seed=seed,
+                            parallelism=len(grid))
+    tuned = search.fit(train)
+    best = min(range(len(sizes)), key=lambda i: tuned.avgMetrics[i])
+    scores = score_regression(tuned.bestModel, test)
+    rows = [{"trees": size.trees, "depth": size.depth, "cv_rmse": float(value), "is_best": i == best}
+            for i, (size, value) in enumerate(zip(sizes, tuned.avgMetrics))]
+    rows[best].update(test_rows=scores["test_rows"], test_rmse=scores["rmse"], test_r2=scores["r2"])
+    return rows
+
+
 def metrics_frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
     """A small metrics table (one row per model) as a DataFrame."""
     names = [f.name for f in schema.fields]

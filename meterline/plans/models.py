@@ -172,6 +172,16 @@ def boosted_long_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single_model(spark, tables_dir, "Gradient_Boosted_Trees_Clf")
 
 
+def duration_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the duration forest's size by cross-validation on training trips; score it once on held-out ones."""
+    data = study_split(spark, tables_dir)
+    try:
+        rows = mdl.tune_forest(data.train, data.test)
+    finally:
+        data.release()
+    return mdl.metrics_frame(spark, rows, mdl.TUNING_ROW)
+
+
 def compare_models(spark: SparkSession, data: FeaturedSplit) -> tuple[DataFrame, dict]:
     """Fit and score all six models on one featured split; mark the best of each task."""
     rows, fitted = [], {}

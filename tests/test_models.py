@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.ml.features import feature_names, feature_table, fit_features
 from meterline.ml.metrics import classification_metrics, regression_metrics, roc_auc
+from meterline.ml.models import TreeSize, tune_forest
 from meterline.ml.split import assign_split
 from meterline.plans import models as jobs
 from meterline.plans.trips import prepared_trips
@@ -272,3 +273,17 @@ def test_study_carries_the_counts_of_its_steps(spark, sf0001):
     for r in rows:
         assert (r["rows_loaded"], r["rows_kept"]) == (audit["rows_loaded"], audit["rows_kept"])
         assert r["train_rows"] + r["test_rows"] == r["rows_kept"] and r["scenarios_scored"] > 0
+
+
+def test_forest_size_is_chosen_on_training_rows(spark, sf0001):
+    data = jobs.study_split(spark, sf0001)
+    small = [TreeSize(3, 2), TreeSize(2, 4), TreeSize(2, 2)]
+    rows = tune_forest(data.train, data.test, small)
+    assert [(r["trees"], r["depth"]) for r in rows] == [(2, 2), (2, 4), (3, 2)]
+    best = [r for r in rows if r["is_best"]]
+    assert len(best) == 1 and best[0]["cv_rmse"] == min(r["cv_rmse"] for r in rows) > 0
+    assert best[0]["test_rows"] == data.test.count() and 0 < best[0]["test_r2"] <= 1
+    assert all("test_rmse" not in r for r in rows if not r["is_best"])
+    other = tune_forest(data.train, data.test.limit(5), small)
+    assert [r["cv_rmse"] for r in other] == pytest.approx([r["cv_rmse"] for r in rows])
+    data.release()
