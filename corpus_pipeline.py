@@ -23,7 +23,10 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, and those without an id."""
+    """Keep the document with the smallest id of every near-duplicate group, and those without an id.
+
+    Ids are taken to be unique: rows that share one are kept or dropped together.
+    """
     copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti")
 

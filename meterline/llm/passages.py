@@ -132,9 +132,10 @@ def _without(words: list[bytes], starts: np.ndarray | None, size: int) -> tuple[
 def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     """Remove every word inside a window of ``size`` words that also starts in a document of smaller id.
 
-    ``docs`` has ``doc_id`` and ``text``; a text without an id is kept whole and is no one's predecessor. Windows are judged on the input, not on
-    what is left of it. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the kept words
-    joined by one blank. A null text has no words; equal rows get equal results.
+    ``docs`` has ``doc_id`` and ``text``; a text without an id is kept whole and is no one's predecessor.
+    Windows are judged on the input, not on what is left of it. Returns ``doc_id``, ``n_words``,
+    ``n_removed`` and ``kept_text``, the kept words joined by one blank. A null text has no words; equal
+    rows get equal results.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, size))

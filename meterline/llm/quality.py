@@ -79,9 +79,10 @@ def text_statistics(text: Column) -> Column:
 def fit_discriminant(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant:
     """Fit on all ``docs`` (``doc_id``, ``text``) with a row in ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Texts are measured before they meet their labels, so only statistics are shuffled, and only sums of statistics and of their products leave the executors. ``shrinkage`` is the weight of the
-    diagonal in a class covariance. A class without rows takes the mean and spread of the other one;
-    without any labelled row every score is one half.
+    Texts are measured before they meet their labels, so only statistics are shuffled, and only sums of
+    statistics and of their products leave the executors. ``shrinkage`` is the weight of the diagonal in a
+    class covariance. A class without rows takes the mean and spread of the other one; without any labelled
+    row every score is one half.
     """
     measured = docs.select("doc_id", text_statistics(F.col("text")).alias("x"))
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
