@@ -39,17 +39,32 @@ THIS SOFTWARE."""),
 SAME_SPELLING = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
                  ("copyright holder", "copyright owner"), ("https", "http")]
 
-TITLE_OR_COPYRIGHT = r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©|all rights reserved|the \S+ licen[sc]e\W*$|\S+ licen[sc]e\W*$).*$"
+#: The name of a short licence at the start of the text; longer licences keep their titles.
+TITLE = (
+    r"(?i)\A[^\p{L}\p{N}]*(?:(?:the|new|modified|simplified|revised|mit|isc|x11|expat|bsd|[0-4]|clause)[\s-]+)+licen[sc]e\b"
+    r"(?:\s*\((?:mit|isc|x11|expat|bsd)\))?"
+)
+
+#: A copyright notice, up to the end of its line or the first words of the licence. "Copyright" alone makes one only at
+#: the start of the text: further on it can be a wrapped line such as "copyright holders be liable".
+COPYRIGHT = (
+    r"(?im)(?:\A[^\p{L}]*copyright\b|^[^\p{L}\n]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[\[<{]y)"
+    r"|(?:\(c\)|©)[ \t]*(?:copyright[ \t]*)?\d{4}|all rights reserved))"
+    r".*?(?=permission (?:is hereby granted|to use)|redistribution and use|$)"
+)
+
+#: Places where a licence names its holder, in canonical text.
+HOLDER = r"(neither the names? of|provided by|in no event shall) .{1,200}? (nor the names? of|as is|be liable)"
 
 
 def canonical(text: Column) -> Column:
-    """Text without title and copyright lines, in lower case, with equivalent spellings unified and every
-    run of punctuation and white space as one blank."""
-    plain = F.lower(F.regexp_replace(text, TITLE_OR_COPYRIGHT, ""))
+    """Text without short title, copyright notices and holders' names, in lower case, with equivalent spellings
+    unified and every run of punctuation and white space as one blank. Line breaks make no difference."""
+    plain = F.lower(F.regexp_replace(F.regexp_replace(text, TITLE, ""), COPYRIGHT, ""))
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for variant, usual in SAME_SPELLING:
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
-    return plain
+    return F.regexp_replace(plain, HOLDER, "$1 $2")
 
 
 def digest(text: Column) -> Column:

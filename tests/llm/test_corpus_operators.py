@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -234,6 +235,16 @@ def test_licence_texts_are_found_in_any_spelling(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+def test_mit_text_is_found_however_its_lines_are_wrapped(spark):
+    mit = " ".join(next(text for name, text in licences.KNOWN_TEXTS if name == "MIT" and len(text) > 500).split())
+    heads = ["", "MIT License\n\nCopyright (c) 2020 Somebody\n\n", "The MIT License (MIT) Copyright 2020 Somebody. ",
+             "Copyright Somebody and others.\nAll rights reserved.\n"]
+    texts = [head + textwrap.fill(mit, width) for head in heads for width in (10_000, *range(60, 90))]
+    assert any("\nCOPYRIGHT HOLDERS" in text for text in texts) and any("OR COPYRIGHT HOLDERS" in text for text in texts)
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["text_licence"] for r in found.collect()} == {"MIT"}
+
+
 def test_mixture_respects_the_repetition_limit():
     tokens = {"a": 1_000_000, "b": 10_000, None: 100, "empty": 0}
     mixture = mixing.find_mixture(tokens, 1_010_100, max_passes=4)
