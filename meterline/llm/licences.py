@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,16 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""),
 ]
 
+
+def known_texts() -> list[tuple[str, str]]:
+    """:data:`KNOWN_TEXTS` and the full texts in ``licence_texts``, whose files are named by licence and, after an
+    underscore, by wording. Each full text also counts with its paragraphs, or all of it, on one line."""
+    texts = [(file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8"))
+             for file in (files("meterline.llm") / "licence_texts").iterdir() if file.name.endswith(".txt")]
+    paragraphs = [(licence, "\n".join(" ".join(x.split()) for x in text.split("\n\n"))) for licence, text in texts]
+    return KNOWN_TEXTS + texts + paragraphs + [(licence, " ".join(text.split())) for licence, text in texts]
+
+
 #: Spellings that mean the same, British or joined form first.
 SAME_SPELLING = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
                  ("copyright holder", "copyright owner"), ("https", "http")]
@@ -50,11 +63,15 @@ TITLE = (
 COPYRIGHT = (
     r"(?im)(?:\A[^\p{L}]*copyright\b|^[^\p{L}\n]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[\[<{]y)"
     r"|(?:\(c\)|©)[ \t]*(?:copyright[ \t]*)?\d{4}|all rights reserved))"
-    r".*?(?=permission (?:is hereby granted|to use)|redistribution and use|$)"
+    r".*?(?=permission (?:is hereby granted|to use)|redistribution and use|everyone is permitted|$)"
 )
 
 #: Places where a licence names its holder, in canonical text.
-HOLDER = r"(neither the names? of|provided by|in no event shall) .{1,200}? (nor the names? of|as is|be liable)"
+HOLDER = r"([nip](?:(?<=n)either the names? of|(?<=p)rovided by|(?<=i)n no event shall)) .{1,200}? (nor the names? of|as is|be liable)"
+
+
+#: Digest of an empty text.
+NOTHING = sha256(b"").hexdigest()
 
 
 def canonical(text: Column) -> Column:
@@ -68,29 +85,30 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; null if nothing remains."""
-    plain = canonical(text)
-    return F.when(plain != "", F.sha2(plain, 256))
+    """SHA-256 of the canonical text; :data:`NOTHING` if nothing remains."""
+    return F.sha2(canonical(text), 256)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Find documents (``doc_id``, ``text``) that are a known licence or carry one as a notice line.
 
-    ``known`` has ``licence`` and ``text``; the default is :data:`KNOWN_TEXTS`. Returns per row the
+    ``known`` has ``licence`` and ``text``; the default is :func:`known_texts`. Returns per row the
     ``digest`` of the entire text, ``text_licence`` if that digest is known, and ``notices``, the sorted
     licences of single lines that are entire known texts (empty if none). Null and empty texts have no
     digest. A digest known under two names counts under the first one.
     """
-    known = docs.sparkSession.createDataFrame(KNOWN_TEXTS, "licence string, text string") if known is None else known
-    table = known.select(digest(F.col("text")).alias("digest"), "licence").where("digest is not null")
+    known = docs.sparkSession.createDataFrame(known_texts(), "licence string, text string") if known is None else known
+    table = known.select(digest(F.col("text")).alias("digest"), "licence").where(F.col("digest") != NOTHING)
     table = table.groupBy("digest").agg(F.min("licence").alias("licence"))
-    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    # Digests leave a generator, so that filters on them do not compute them again.
+    lines = docs.select("doc_id", F.explode(F.transform(F.array_distinct(F.split("text", "\n")), digest)).alias("digest"))
     notices = (
-        lines.select("doc_id", digest(F.col("line")).alias("digest")).join(table, "digest")
+        lines.join(table, "digest")
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
         .withColumnRenamed("doc_id", "noted")
     )
-    whole = docs.select("doc_id", digest(F.col("text")).alias("digest")).join(table, "digest", "left")
+    whole = docs.select("doc_id", F.explode(F.array(digest(F.col("text")))).alias("digest"))
+    whole = whole.withColumn("digest", F.when(F.col("digest") != NOTHING, F.col("digest"))).join(table, "digest", "left")
     return whole.join(notices, F.col("doc_id").eqNullSafe(F.col("noted")), "left").select(
         "doc_id", "digest", F.col("licence").alias("text_licence"),
         F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

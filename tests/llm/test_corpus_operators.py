@@ -245,6 +245,17 @@ def test_mit_text_is_found_however_its_lines_are_wrapped(spark):
     assert {r["text_licence"] for r in found.collect()} == {"MIT"}
 
 
+def test_full_licence_texts_are_found(spark):
+    full = {(name, text) for name, text in licences.known_texts() if len(text) > 500}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= dict(full).keys()
+    wrap = lambda text: "\n\n".join(textwrap.fill(part, 100) for part in text.split("\n\n"))
+    rows = [(name, text) for name, text in full]
+    rows += [(name, wrap(text)) for name, text in full if name in ("Apache-2.0", "BSD-3-Clause", "GPL-3.0", "MPL-2.0")]
+    found = licences.scan_licences(spark.createDataFrame(
+        [(i, name, text) for i, (name, text) in enumerate(rows)], "doc_id long, name string, text string")).collect()
+    assert {r["doc_id"]: r["text_licence"] for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_mixture_respects_the_repetition_limit():
     tokens = {"a": 1_000_000, "b": 10_000, None: 100, "empty": 0}
     mixture = mixing.find_mixture(tokens, 1_010_100, max_passes=4)
