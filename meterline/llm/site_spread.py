@@ -32,18 +32,18 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = 8) -> DataFrame:
     return clear.union(counted)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 8, min_words: int = 4, most_lost: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 8, most_lost: float = 0.5) -> DataFrame:
     """``docs`` with cross-site boilerplate lines taken out of ``text``, and ``lines_removed``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``, the site; its other columns pass through. Lines of
-    fewer than ``min_words`` words are never boilerplate. A document that would lose more than
+    any length count, except blank ones. A document that would lose more than
     ``most_lost`` of its characters is a copy of another one rather than a page with boilerplate; it
     stays whole, for document-level deduplication to judge. A null text stays null. Rows that share a
     ``doc_id`` are cleaned by the lines found in any of them.
     """
-    long_line = lambda line: line.rlike(r"^[ \t-\r]*(?:[^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (min_words - 1))
+    filled = lambda line: line.rlike(r"[^ \t-\r]")
     lines = docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(long_line(F.col("line"))).select("doc_id", "site", line_key(F.col("line")).alias("key"))
+    lines = lines.where(filled(F.col("line"))).select("doc_id", "site", line_key(F.col("line")).alias("key"))
     shown = boilerplate_lines(lines.select("key", "site"), min_sites)
     marked = (
         lines.select("doc_id", "key").join(shown, "key", "left_semi")
@@ -53,7 +53,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 8, min_words: int = 4,
     joined = whole.join(marked, F.col("doc.doc_id").eqNullSafe(F.col("marked_id")), "left")
     split = joined.withColumn("lines", F.when(F.col("keys").isNotNull(), F.split("doc.text", "\n")))
     good = split.withColumn("good", F.filter("lines", lambda x: ~(
-        long_line(x) & F.array_contains("keys", line_key(x)))))
+        filled(x) & F.array_contains("keys", line_key(x)))))
     text = F.array_join("good", "\n")
     partly = F.coalesce(F.length(text) >= (1 - most_lost) * F.length("doc.text"), F.lit(False))
     cleaned = good.select(

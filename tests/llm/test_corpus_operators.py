@@ -197,6 +197,12 @@ def test_lines_on_many_sites_go_and_copies_stay_whole(spark, nothing):
     assert site_spread.remove_boilerplate(nothing).count() == 0
 
 
+def test_short_lines_on_many_sites_go(spark):
+    story = "Story {0} has its own words, and they are most of what page {0} shows."
+    docs = spark.createDataFrame([(i, story.format(i) + "\nAll rights reserved.", f"s{i}") for i in range(8)], "doc_id long, text string, source string")
+    assert {r["text"] for r in site_spread.remove_boilerplate(docs).collect()} == {story.format(i) for i in range(8)}
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(key, f"site{(key + i) % 40}") for key in range(1, 25) for i in range(key) for _ in range(2)]
     lines = spark.createDataFrame(rows + [(1, None)], "key long, site string")
