@@ -32,13 +32,12 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = 8) -> DataFrame:
     return clear.union(counted)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 8, most_lost: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 8) -> DataFrame:
     """``docs`` with cross-site boilerplate lines taken out of ``text``, and ``lines_removed``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``, the site; its other columns pass through. Lines of
-    any length count, except blank ones. A document that would lose more than
-    ``most_lost`` of its characters is a copy of another one rather than a page with boilerplate; it
-    stays whole, for document-level deduplication to judge. A null text stays null. Rows that share a
+    any length count, except blank ones. A document of which only blank lines would remain is a copy of
+    others rather than a page with boilerplate; it stays whole, for document-level deduplication to judge. A null text stays null. Rows that share a
     ``doc_id`` are cleaned by the lines found in any of them.
     """
     filled = lambda line: line.rlike(r"[^ \t-\r]")
@@ -55,7 +54,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 8, most_lost: float = 0
     good = split.withColumn("good", F.filter("lines", lambda x: ~(
         filled(x) & F.array_contains("keys", line_key(x)))))
     text = F.array_join("good", "\n")
-    partly = F.coalesce(F.length(text) >= (1 - most_lost) * F.length("doc.text"), F.lit(False))
+    partly = F.coalesce(F.exists("good", filled), F.lit(False))
     cleaned = good.select(
         F.col("doc").withField("text", F.when(partly, text).otherwise(F.col("doc.text"))).alias("doc"),
         F.when(partly, F.size("lines") - F.size("good")).otherwise(0).alias("lines_removed"))

@@ -203,6 +203,14 @@ def test_short_lines_on_many_sites_go(spark):
     assert {r["text"] for r in site_spread.remove_boilerplate(docs).collect()} == {story.format(i) for i in range(8)}
 
 
+def test_prevailing_boilerplate_goes_while_own_lines_remain(spark):
+    menu = "Home of the paper, news of the day, sport, weather, about us, contact and help for readers"
+    rows = [(i, f"{menu}\nStory {i}.\n\nAll rights  reserved.", f"s{i}") for i in range(8)] + [(8, f"{menu}\n\nAll rights reserved.", "s8")]
+    found = by_id(site_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert [found[i]["text"] for i in range(9)] == [f"Story {i}.\n" for i in range(8)] + [rows[8][1]]
+    assert [found[i]["lines_removed"] for i in range(9)] == [2] * 8 + [0]
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(key, f"site{(key + i) % 40}") for key in range(1, 25) for i in range(key) for _ in range(2)]
     lines = spark.createDataFrame(rows + [(1, None)], "key long, site string")
