@@ -61,15 +61,17 @@ def find_windows(index: DataFrame, windows: DataFrame, rarest: int = 2, slop: in
     return met.where("met = needed").join(different, "window").select("doc_id", "start", "terms")
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, others pass through) with the benchmark passages found in each text.
 
     Adds ``n_terms``, ``n_hit`` (terms inside an occurrence of a window of ``size`` terms of an item) and
-    ``items``, the sorted distinct ``item_id`` values, as text, whose windows occur. A null or empty text
+    ``items``, the sorted distinct ``item_id`` values, as text, whose windows occur. ``near_items`` lists in
+    the same way the items with a window whose terms all stand within ``slop`` positions of their places, counted
+    from its rarest term; exact occurrences are among them. A null or empty text
     has no terms and an empty list. Rows that share a ``doc_id`` are each compared by their own text.
     """
     windows = item_windows(items, size)
-    places = find_windows(build_index(docs, windows), windows)
+    places = find_windows(build_index(docs, windows), windows, slop=slop)
     owners = windows.groupBy("terms").agg(F.collect_set(F.col("item_id").cast("string")).alias("owners"))
     candidates = (
         places.join(owners, "terms").groupBy(F.col("doc_id").alias("found_id"))
@@ -78,13 +80,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> Dat
     whole = docs.select(F.struct("*").alias("doc"))
     joined = whole.join(candidates, F.col("doc.doc_id").eqNullSafe(F.col("found_id")), "left")
     termed = joined.withColumn("terms", terms_of(F.col("doc.text")))
+    close = lambda x: F.forall(F.transform(x["terms"], lambda term, i: F.array_contains(
+        F.array(*(F.coalesce(F.get("terms", x["start"] + i + n), F.lit("")) for n in range(-slop, slop + 1))), term)), lambda y: y)
+    termed = termed.withColumn("near", F.filter("places", close))
     exact = termed.withColumn("places", F.filter("places", lambda x: (x["start"] >= 0) & (
         F.slice("terms", F.greatest(x["start"], F.lit(0)) + 1, F.size(x["terms"])) == x["terms"])))
     covered = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda done, x: F.struct(
         (done["n"] + F.greatest(F.lit(0), x["start"] + F.size(x["terms"]) - F.greatest(done["end"], x["start"]))).alias("n"),
         F.greatest(done["end"], x["start"] + F.size(x["terms"])).alias("end")))
+    owners_of = lambda places: F.coalesce(
+        F.sort_array(F.array_distinct(F.flatten(F.transform(places, lambda x: x["owners"])))), F.array().cast("array<string>"))
     found = {"n_terms": F.size("terms").cast("long"), "n_hit": F.coalesce(covered["n"], F.lit(0)).cast("long"),
-             "items": F.coalesce(F.sort_array(F.array_distinct(F.flatten(F.transform("places", lambda x: x["owners"])))),
-                                 F.array().cast("array<string>"))}
+             "items": owners_of("places"), "near_items": owners_of("near")}
     return exact.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in found),
                         *(column.alias(name) for name, column in found.items()))

@@ -72,12 +72,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benchmark passages of ten or more words in every document."""
+    """Benchmark passages of ten or more words in every document, and items that it holds with a word put in
+    between theirs (``n_near_items``, exact ones included)."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = contamination.find_contamination(docs, _table(spark, tables_dir, "benchmark"))
+    found = contamination.find_contamination(docs, _table(spark, tables_dir, "benchmark"), slop=1)
     return found.select("doc_id", F.col("n_terms").alias("n_words"), "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,6 +136,16 @@ def test_proximity_matches_allow_for_inserted_words(spark):
     assert {r["doc_id"] for r in contamination.find_windows(index, windows, slop=1).collect()} >= {1, 2}
 
 
+def test_items_with_an_inserted_word_are_near(spark):
+    words = [f"word{i}" for i in range(10)]
+    texts = [words, words[:4] + ["so"] + words[4:], words[:4] + ["so", "very"] + words[4:], words[:1] + ["x"] * 8 + words[9:], words[:9]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = by_id(contamination.find_contamination(docs, items, slop=1))
+    assert [found[i]["near_items"] for i in range(5)] == [["7"], ["7"], [], [], []]
+    assert [found[i]["n_hit"] for i in range(5)] == [10, 0, 0, 0, 0]
+
+
 def plain_simhash(text: str | None) -> int:
     words = re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
