@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import contamination, language, licences, line_rules, mixing, passages, quality, simhash, site_spread
-from meterline.llm import url_rules
+from meterline.llm import ranking, tokens, url_rules
 from meterline.session import table_path
 
 #: Sites and sections to take or leave; the longest fitting rule decides.
@@ -90,3 +92,17 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that are a known licence text or carry a licence notice."""
     return licences.scan_licences(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranking.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document and whether it exceeds 1,024 of them. The vocabulary ``byte_bpe_50k.json`` lies in
+    ``tokenizer_dir``, by default the folder that the environment variable TOKENIZER_DIR names."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = tokens.count_prefixes(_table(spark, tables_dir, "documents"), vocabulary)
+    n_tokens = tokens.tokens_of(F.col("prefix_tokens")).cast("long")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 1024)
