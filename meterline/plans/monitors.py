@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import readership
+from meterline.operators.related import related_articles as most_related
 from meterline.schemas import MESSAGE_SCHEMA
 from meterline.session import table_path, use_utc
 from meterline.sources import read_message_stream, read_table, single_file_glob
@@ -149,3 +150,8 @@ def daily_top_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most viewed articles per day and location without likely bots, for the morning report."""
     bots = mon.bot_users(events_batch(spark, tables_dir), "1 minute", 20, delay=None)
     return readership.daily_top_stories(views_batch(spark, tables_dir), bots)
+
+
+def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every article the ten most strongly read in the same sessions, for a 'readers also read' box."""
+    return most_related(events_batch(spark, tables_dir))
