@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from meterline.operators import readership
 from meterline.operators.related import related_articles as most_related
 from meterline.schemas import MESSAGE_SCHEMA
-from meterline.session import table_path, use_utc
+from meterline.session import rocksdb_state, table_path, use_utc
 from meterline.sources import read_message_stream, read_table, single_file_glob
 from meterline.streaming import monitors as mon
 from meterline.streaming.archive import archive_views, distinct_views
 from meterline.streaming.decode import decode_audit, decode_events, delivery_audit, lateness_profile
+from meterline.streaming.surges import article_surges
 from meterline.streaming.runner import StreamRun, complete_result, final_updates, run_until_caught_up
 
 MESSAGES = "news_messages"
@@ -155,3 +156,9 @@ def daily_top_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every article the ten most strongly read in the same sessions, for a 'readers also read' box."""
     return most_related(events_batch(spark, tables_dir))
+
+
+def article_surge_monitor(spark: SparkSession, tables_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Streaming alerts on articles read over five times as often as in their own past day, from 20 views on."""
+    with rocksdb_state(spark):
+        return article_surges(message_stream(spark, tables_dir), run or StreamRun.fresh(spark, "article_surge_monitor"))
