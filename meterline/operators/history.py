@@ -37,7 +37,8 @@ def add_to_history(sources: dict[str, DataFrame], history: str, undated: str) ->
     spark.createDataFrame([], UNDATED_SCHEMA).write.mode("append").parquet(undated)
     stored = spark.read.schema(HISTORY_SCHEMA).parquet(history)
     same_dates = stored.join(dated.select("pickup_date").distinct(), "pickup_date", "left_semi").select(dated.columns)
-    dated.subtract(same_dates).write.mode("append").partitionBy("pickup_date").parquet(history)
+    # Rows travel to the writers of their date: few files a date, and more only for dates with very many trips.
+    dated.subtract(same_dates).hint("rebalance", "pickup_date").write.mode("append").partitionBy("pickup_date").parquet(history)
     rest = every.where("tpep_pickup_datetime is null")
     rest.subtract(spark.read.schema(UNDATED_SCHEMA).parquet(undated)).write.mode("append").parquet(undated)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history)

@@ -176,23 +176,25 @@ def hourly_pickups(trips: DataFrame, method: str = "distributed", accuracy: int
     """
     _check_method(method)
     hourly = trips.withColumn("pickup_hour", F.hour(ts))
-    measures = [F.count("VendorID").alias("pickup_count"), F.stddev_samp("total_amount").alias("price_stddev")]
     if method == "distributed":
-        # One scan: the count and the deviation come from partial sums per (hour, distance).
+        # One scan: the count and the deviation come from partial figures per (hour, distance).
         n = F.count("total_amount")
-        counts = value_counts(hourly, ["pickup_hour"], "trip_distance", F.count("VendorID").alias("_vendors"),
-                              n.alias("_n"), F.avg("total_amount").alias("_mean"),
-                              (F.var_pop("total_amount") * n).alias("_squares"))
-        total, mean = F.sum("_n"), F.try_divide(F.sum(F.col("_n") * F.col("_mean")), F.sum("_n"))
-        squares = F.sum(F.col("_squares") + F.col("_n") * F.col("_mean") * F.col("_mean")) - total * mean * mean
-        base = counts.groupBy("pickup_hour").agg(
-            F.sum("_vendors").alias("pickup_count"),
-            F.sqrt(F.greatest(F.try_divide(squares, total - 1), F.lit(0.0))).alias("_deviation"), total.alias("_total"))
-        base = base.select("pickup_hour", "pickup_count", F.when(F.col("_total") > 1, F.col("_deviation")).alias("price_stddev"))
+        counts = value_counts(hourly, ["pickup_hour"], "trip_distance", F.count("VendorID").alias("_vendors"), n.alias("_n"),
+                              F.avg("total_amount").alias("_mean"), (F.var_pop("total_amount") * n).alias("_squares"),
+                              F.min("total_amount").alias("_low"), F.max("total_amount").alias("_high"))
+        hours = counts.groupBy(F.col("pickup_hour").alias("_hour")).agg(
+            F.sum("_vendors").alias("pickup_count"), F.sum("_n").alias("_total"),
+            F.try_divide(F.sum(F.col("_n") * F.col("_mean")), F.sum("_n")).alias("_centre"))
+        # Squares around the mean of the hour: sums of raw squares would lose the digits that matter.
+        around = F.sum(F.col("_squares") + F.col("_n") * F.pow(F.col("_mean") - F.col("_centre"), 2))
+        deviation = F.when(F.min("_low") == F.max("_high"), 0.0).otherwise(F.sqrt(around / (F.col("_total") - 1)))
+        base = counts.join(hours, F.col("pickup_hour").eqNullSafe(F.col("_hour"))).groupBy(
+            "pickup_hour", "pickup_count", "_total").agg(F.when(F.col("_total") > 1, deviation).alias("price_stddev")).drop("_total")
         agg = attach_quantiles(base, quantiles_from_counts(counts, ["pickup_hour"], "trip_distance", [0.9]), ["pickup_hour"])
     else:
         agg = hourly.groupBy("pickup_hour").agg(
-            *measures, F.array(F.percentile_approx("trip_distance", 0.9, accuracy)).alias("_q")
+            F.count("VendorID").alias("pickup_count"), F.stddev_samp("total_amount").alias("price_stddev"),
+            F.array(F.percentile_approx("trip_distance", 0.9, accuracy)).alias("_q"),
         )
     out = agg.select("pickup_hour", "pickup_count", F.col("_q")[0].alias("distance_p90"), "price_stddev")
     return top_by(out, "pickup_count", ["pickup_hour"])

@@ -9,6 +9,7 @@ every model; metric tables are a few rows each.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -63,24 +64,29 @@ class FeaturedSplit:
         self.test.unpersist()
 
 
+#: Featured trips per partition, and the partitions that even a small table gets.
+ROWS_PER_PARTITION, LEAST_PARTITIONS = 250_000, 8
+
+
 def split_prepared(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Assign each prepared trip to 'train' or 'test' from a hash of its 19 recorded fields."""
     return assign_split(prepared, train, seed, key=list(TRIP_COLUMNS))
 
 
-def featured_split(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> FeaturedSplit:
+def featured_split(prepared: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED,
+                   partitions: int | None = None) -> FeaturedSplit:
     """Split, fit the features on the training side, and persist both featured sides.
 
     The split model columns are persisted once, so the raw trips are read and parsed in one pass
-    instead of once for the indexer fit and once per side. The featured sides always have as many
-    partitions as the session's ``spark.sql.shuffle.partitions``, whatever the files or cores: tree
-    ensembles sample by partition, so another layout would grow other trees.
+    instead of once for the indexer fit and once per side. Tree ensembles sample by partition, so
+    another layout would grow other trees: the number of partitions follows from the number of rows
+    alone (see :data:`ROWS_PER_PARTITION`), or is ``partitions``, never from files, cores or settings.
     """
     columns = list(dict.fromkeys([*TRIP_COLUMNS, *_MODEL_COLUMNS]))
     split = split_prepared(prepared.select(*columns), train, seed).select(*_MODEL_COLUMNS, SPLIT_COL)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
+        parts = partitions or max(LEAST_PARTITIONS, math.ceil(split.count() / ROWS_PER_PARTITION))
         pipeline = fit_features(train_test(split)[0])
         keep = [FEATURES_COL, DURATION_LABEL, LONG_TRIP_LABEL]
         ftrain, ftest = (

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import readership
+from meterline.operators import audience, readership
 from meterline.operators.related import related_articles as most_related
 from meterline.schemas import MESSAGE_SCHEMA
 from meterline.session import rocksdb_state, table_path, use_utc
 from meterline.sources import read_message_stream, read_table, single_file_glob
+from meterline.sources.tables import stored
 from meterline.streaming import monitors as mon
 from meterline.streaming.archive import archive_views, distinct_views
 from meterline.streaming.decode import decode_audit, decode_events, delivery_audit, lateness_profile
@@ -162,3 +163,8 @@ def article_surge_monitor(spark: SparkSession, tables_dir: str, run: StreamRun |
     """Streaming alerts on articles read over five times as often as in their own past day, from 20 views on."""
     with rocksdb_state(spark):
         return article_surges(message_stream(spark, tables_dir), run or StreamRun.fresh(spark, "article_surge_monitor"))
+
+
+def category_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers that each two news categories shared in the week up to every day, from stored daily sketches."""
+    return audience.audience_overlap(stored(audience.daily_audiences(views_batch(spark, tables_dir)), "audiences"))

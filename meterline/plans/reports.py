@@ -12,9 +12,10 @@ default each run writes a new folder under the session's shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline import operators as ops
-from meterline.operators import demand
+from meterline.operators import demand, figures
 from meterline.operators.history import add_to_history, typed_raw_trips
 from meterline.plans.trips import RAW_TRIPS, load_raw_trips
 from meterline.schemas import (
@@ -183,15 +184,41 @@ def weekday_hour_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekday_hour_pickups(ops.with_weekday_name(load_trips(spark, tables_dir)))
 
 
-def trip_history(spark: SparkSession, tables_dir: str, history: str | None = None, undated: str | None = None) -> DataFrame:
-    """Typed, CSV and raw trips merged into one stored history by pickup date, every record once."""
-    sources = {
+def trip_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three forms in which months of trips arrive, typed alike."""
+    return {
         TRIPS: load_trips(spark, tables_dir),
         CSV_LINES: load_csv_trips(spark, tables_dir),
         RAW_TRIPS: typed_raw_trips(load_raw_trips(spark, tables_dir)),
     }
+
+
+def trip_history(spark: SparkSession, tables_dir: str, history: str | None = None, undated: str | None = None) -> DataFrame:
+    """Typed, CSV and raw trips merged into one stored history by pickup date, every record once."""
     history = history or new_work_path(spark, "trip_history")
-    return add_to_history(sources, history, undated or f"{history}-undated")
+    return add_to_history(trip_sources(spark, tables_dir), history, undated or f"{history}-undated")
+
+
+def take_in_trips(sources: dict[str, DataFrame], store: str) -> DataFrame:
+    """Add arriving trips to the history in the folder ``store`` and bring its daily figures up to date.
+
+    Returns the stored figures. Only the pickup dates that occur in ``sources`` are read again.
+    """
+    history = add_to_history(sources, f"{store}/history", f"{store}/undated")
+    dates = set()
+    for trips in sources.values():
+        days = trips.select(F.to_date("tpep_pickup_datetime").alias("day")).distinct().where("day is not null")
+        dates.update(row["day"] for row in days.collect())
+    figures.update_figures(history, sorted(dates), f"{store}/figures")
+    return history.sparkSession.read.parquet(f"{store}/figures")
+
+
+def running_trip_report(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Trips, income and tips per month and drop-off quadrant, merged from daily figures kept up to date as trips arrive."""
+    store = store or new_work_path(spark, "running_trip_report")
+    for name, trips in trip_sources(spark, tables_dir).items():
+        daily = take_in_trips({name: trips}, store)
+    return figures.merge_figures(daily, F.trunc("pickup_date", "month").alias("pickup_month"))
 
 
 def pickup_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def archive_views(messages: DataFrame, run: StreamRun, quarantine: str) -> DataF
             known = stored.where(F.col(BATCH_COLUMN) < batch_id).select("event_date", "view_id")
             fresh = views.join(known.join(views.select("event_date").distinct(), "event_date", "left_semi"),
                                ["event_date", "view_id"], "left_anti")
-            fresh.write.mode("overwrite").partitionBy("event_date").parquet(f"{run.table}/{BATCH_COLUMN}={batch_id}")
+            fresh.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{run.table}/{BATCH_COLUMN}={batch_id}")
             unusable = decoded.where(F.col("outcome") != "ok").select(*place, "outcome")
             unusable.write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}")
         finally:

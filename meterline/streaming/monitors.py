@@ -11,16 +11,15 @@ behind them; in complete mode the aggregate keeps every window and late events s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.streaming.decode import filter_category
 
 
-# Tasks that share the repeats of one session within a micro-batch of a stream.
-SESSION_SALTS = 16
-
-
 def bound_lateness(events: DataFrame, delay: str) -> DataFrame:
     """Declare the event-time watermark: ``delay`` behind the latest event time seen."""
     return events.withWatermark("event_time", delay)
@@ -59,17 +58,27 @@ def distinct_window_sessions(events: DataFrame, width: str = "5 minutes", delay:
 
     Deduplicating before counting makes the result independent of how a stream is cut into
     micro-batches (re-adding an aggregate's whole state every batch would over-count). The shuffle
-    is keyed on the whole triple, so a busy location spreads over many tasks.
+    is keyed on the whole triple, so a busy location spreads over many tasks. A stream has no map-side
+    step for this, so there most repeats of a busy session are dropped where they are read; the state
+    holds each triple once.
     """
-    timed = _timed(events, delay)
-    triples = timed.select(F.window("event_time", width).alias("window"), "location", "session_id")
+    usable = events.where(F.col("event_time").isNotNull())
     if events.isStreaming:
-        # A stream has no map-side step here: drop most repeats of a busy session in many tasks first.
-        salted = triples.withColumn("_salt", F.floor(F.rand() * SESSION_SALTS))
-        triples = salted.dropDuplicates(["window", "location", "session_id", "_salt"]).drop("_salt")
+        placed = usable.select(F.window("event_time", width)["start"].alias("start"), "location", "session_id", "event_time")
+        usable = placed.mapInArrow(_latest_of_equals, placed.schema)
+    timed = bound_lateness(usable, delay) if delay else usable
+    triples = timed.select(F.window("event_time", width).alias("window"), "location", "session_id")
     return triples.dropDuplicates(["window", "location", "session_id"])
 
 
+def _latest_of_equals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row, with the latest time, for those equal in all columns but the last."""
+    for batch in batches:
+        *keys, time = batch.schema.names
+        latest = pa.Table.from_batches([batch]).group_by(keys).aggregate([(time, "max")])
+        yield from latest.rename_columns([*keys, time]).to_batches()
+
+
 def active_sessions(events: DataFrame, width: str = "5 minutes", delay: str | None = None) -> DataFrame:
     """Per location, distinct (window, session) pairs seen so far, summed over windows.
 

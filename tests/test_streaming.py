@@ -249,15 +249,16 @@ def test_event_time_ends_with_the_text(spark):
     assert [r[0] is None for r in df.select(iso_event_time("t")).collect()] == [True, True, False]
 
 
-def test_repeats_of_one_session_are_shared_by_many_tasks(spark, scratch):
-    """The first deduplication keeps the session under each of its salts, the second once."""
-    from meterline.streaming.monitors import SESSION_SALTS, distinct_window_sessions
+def test_state_holds_each_session_once_and_repeats_are_dropped_where_read(spark, scratch):
+    from meterline.streaming.monitors import distinct_window_sessions
 
-    events = spark.range(3000).selectExpr("timestamp'2025-11-03 10:00:00' as event_time", "'Spain' as location", "'s' as session_id")
-    events.write.parquet(f"{scratch}/events")
+    events = spark.range(3000).selectExpr("timestamp'2025-11-03 10:00:00' as event_time", "'Spain' as location",
+                                          "if(id % 1000 = 0, 't', 's') as session_id")
+    events.repartition(4).write.parquet(f"{scratch}/events")
     stream = spark.readStream.schema(events.schema).parquet(f"{scratch}/events")
     query = distinct_window_sessions(stream).writeStream.format("noop").option(
         "checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    kept = sorted(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
-    assert kept == [1, SESSION_SALTS]
+    operator, = query.lastProgress["stateOperators"]
+    assert operator["numRowsTotal"] == 2
+    assert operator["customMetrics"]["numDroppedDuplicateRows"] <= 2 * 4
