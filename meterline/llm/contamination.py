@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.shared import LOWER, UPPER
+from meterline.llm.shared import LOWER, UPPER, free_name
 from meterline.sources.tables import stored
 
 
@@ -68,7 +68,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10, slop:
     ``items``, the sorted distinct ``item_id`` values, as text, whose windows occur. ``near_items`` lists in
     the same way the items with a window whose terms all stand within ``slop`` positions of their places, counted
     from its rarest term; exact occurrences are among them. A null or empty text
-    has no terms and an empty list. Rows that share a ``doc_id`` are each compared by their own text.
+    has no terms and an empty list. Rows that share a ``doc_id`` are each compared by their own text. Where an input
+    column is called like a result, the result's name gets an underscore.
     """
     windows = item_windows(items, size)
     places = find_windows(build_index(docs, windows), windows, slop=slop)
@@ -92,5 +93,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10, slop:
         F.sort_array(F.array_distinct(F.flatten(F.transform(places, lambda x: x["owners"])))), F.array().cast("array<string>"))
     found = {"n_terms": F.size("terms").cast("long"), "n_hit": F.coalesce(covered["n"], F.lit(0)).cast("long"),
              "items": owners_of("places"), "near_items": owners_of("near")}
-    return exact.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in found),
-                        *(column.alias(name) for name, column in found.items()))
+    return exact.select("doc.*", *(column.alias(free_name(name, docs.columns)) for name, column in found.items()))

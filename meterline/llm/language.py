@@ -8,7 +8,6 @@ weighted by the cost of a pointer into its sample, wins.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,18 +21,56 @@ BLOCK = 512
 CHUNK_CHARS = 2_000_000
 
 
+class Steps:
+    """Suffix automaton of a coded sample as a hash table, so that its size depends on the sample's length alone
+    and not on the number of letters. A step that the automaton lacks starts a new phrase at its root."""
+
+    def __init__(self, codes: np.ndarray, width: int):
+        edges = _automaton(codes)
+        self.width, self.root = width, np.zeros(width, np.int32)
+        self.root[list(edges[0])] = list(edges[0].values())
+        keys = np.array([state * width + code for state, out in enumerate(edges) for code in out], np.int64)
+        targets = np.array([target for out in edges for target in out.values()], np.int32)
+        self.bits = max(1, int(2 * len(keys)).bit_length())
+        self.keys, self.targets = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits, np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            # Of the keys that want a free slot the first gets it, the others try the next one.
+            wanted = np.flatnonzero(self.keys[slots] < 0)
+            _, first = np.unique(slots[wanted], return_index=True)
+            placed = wanted[first]
+            self.keys[slots[placed]], self.targets[slots[placed]] = keys[placed], targets[placed]
+            left = np.delete(np.arange(len(keys)), placed)
+            keys, targets, slots = keys[left], targets[left], (slots[left] + 1) & (len(self.keys) - 1)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def take(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and which of them start a new phrase."""
+        keys = states * self.width + codes
+        slots = self._slots(keys)
+        found = self.keys[slots]
+        open_ = np.flatnonzero((found != keys) & (found >= 0))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) & (len(self.keys) - 1)
+            found[open_] = self.keys[slots[open_]]
+            open_ = open_[(found[open_] != keys[open_]) & (found[open_] >= 0)]
+        new = found < 0
+        return np.where(new, self.root[codes], self.targets[slots]), new
+
+
 @dataclass
 class Parser:
     """Longest-match tables of all languages.
 
-    ``symbols`` maps a code point to its symbol (0: unknown, 1: anything but a letter). ``steps`` holds
-    per language, for every state of its suffix automaton and every symbol, twice the next state, plus
-    one if the symbol starts a new phrase.
+    ``symbols`` maps a code point to its symbol: 0 for letters that no sample has, 1 for anything but a letter,
+    and one more for every letter of the samples.
     """
 
     languages: list[str]
     symbols: np.ndarray
-    steps: list[np.ndarray]
+    steps: list[Steps]
     costs: np.ndarray
 
     def phrases(self, texts: list[str]) -> np.ndarray:
@@ -44,7 +81,7 @@ class Parser:
         """
         coded = [self._code(text) for text in texts]
         blocks = np.array([-(-len(c) // BLOCK) for c in coded])
-        grid = np.full((blocks.sum(), BLOCK), -1, np.int16)
+        grid = np.full((blocks.sum(), BLOCK), -1, np.int32)
         flat, ends = grid.reshape(-1), np.cumsum(blocks) * BLOCK
         for codes, end, n in zip(coded, ends, blocks):
             flat[end - n * BLOCK:end - n * BLOCK + len(codes)] = codes
@@ -54,25 +91,23 @@ class Parser:
         owner = np.repeat(np.arange(len(texts)), blocks)[order]
         counts = np.empty((len(texts), len(self.languages)))
         for k, steps in enumerate(self.steps):
-            width, table = steps.shape[1], steps.reshape(-1)
             state, found = np.zeros(len(order), np.int64), np.ones(len(order), np.int64)
             for column, n in zip(columns, alive):
                 if not n:
                     break
-                step = table[state[:n] * width + column[:n]]
-                state[:n] = step >> 1
-                found[:n] += step & 1
+                state[:n], new = steps.take(state[:n], column[:n])
+                found[:n] += new
             counts[:, k] = np.bincount(owner, found, len(texts))
         return counts * self.costs
 
     def _code(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        codes = self.symbols[np.minimum(points, len(self.symbols) - 1)]
+        codes = self.symbols[points]
         return codes[(codes != GAP) | (np.concatenate([[0], codes[:-1]]) != GAP)] if len(codes) else codes
 
 
-def _automaton(codes: np.ndarray, width: int) -> np.ndarray:
-    """Suffix automaton of a coded sample as a dense table of steps (see :class:`Parser`)."""
+def _automaton(codes: np.ndarray) -> list[dict[int, int]]:
+    """Suffix automaton of a coded sample: the next state of every state, from the root, by symbol."""
     edges, link, length, last = [{}], [-1], [0], 0
     for code in codes.tolist():
         new = len(edges)
@@ -97,46 +132,40 @@ def _automaton(codes: np.ndarray, width: int) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    steps = np.empty((len(edges), width), np.int32)
-    steps[:] = [2 * edges[0].get(code, 0) + 1 for code in range(width)]
-    for state, out in enumerate(edges):
-        for code, target in out.items():
-            steps[state, code] = 2 * target
-    return steps
+    return edges
 
 
-def train(samples: dict[str, list[str]], sample_chars: int = 60_000, alphabet: int = 62) -> Parser:
-    """Build the tables from whole sample texts of each language, at most ``sample_chars`` characters
-    of text per language (a first text longer than that is used whole).
+def train(samples: dict[str, list[str]], sample_chars: int = 60_000) -> Parser:
+    """Build the tables from sample texts of each language, the first ``sample_chars`` characters of them.
 
-    The ``alphabet`` most frequent letters of the samples get symbols of their own.
+    Every letter of the samples gets a symbol of its own, whatever the script.
     """
-    chosen = {}
-    for language, texts in samples.items():
-        sizes = np.cumsum([len(t) for t in texts])
-        chosen[language] = " ".join(texts[:max(1, int(np.searchsorted(sizes, sample_chars, "right")))])
-    letters = Counter(c for text in chosen.values() for c in text.lower() if c.isalpha())
-    code = {c: i + 2 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:alphabet])}
-    symbols = np.array([code.get(c.lower(), 0) if (c := chr(i)).isalpha() else GAP for i in range(1 << 16)] + [0],
-                       np.int16)
+    chosen = {language: " ".join(texts)[:sample_chars] for language, texts in samples.items()}
+    letters = sorted({c.lower() for text in chosen.values() for c in text if c.isalpha()})
+    code = {c: i + 2 for i, c in enumerate(letters)}
+    symbols = np.array([code.get(c.lower(), 0) if (c := chr(i)).isalpha() else GAP for i in range(0x110000)], np.int32)
     parser = Parser(sorted(chosen), symbols, [], np.empty(0))
     coded = [parser._code(chosen[language]) for language in parser.languages]
-    parser.steps = [_automaton(c, alphabet + 2) for c in coded]
+    parser.steps = [Steps(c, len(letters) + 2) for c in coded]
     parser.costs = np.array([math.log2(len(c) + 2) for c in coded])
     return parser
 
 
-def language_samples(labelled: DataFrame, texts_per_language: int = 100) -> dict[str, list[str]]:
-    """A bounded sample of different whole texts for every language of ``labelled`` (``text``, ``lang``).
+def language_samples(labelled: DataFrame, texts_per_language: int = 100, sample_chars: int = 60_000) -> dict[str, list[str]]:
+    """A bounded sample of different texts for every language of ``labelled`` (``text``, ``lang``).
 
     Texts are drawn by their hash, so neither their order nor the number of their copies matters. Rows
-    without a language or without a letter are left out.
+    without a language or without a letter are left out. No more texts are drawn once they have ``sample_chars``
+    characters, and none is longer than that, so the driver receives at most twice as many per language.
     """
     known = labelled.where("lang is not null").where(F.col("text").rlike("\\p{L}"))
     known = known.select("lang", "text", F.xxhash64("text").alias("draw"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = known.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= texts_per_language)
-    rows = known.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text")).collect()
+    order = Window.partitionBy("lang").orderBy("draw")
+    drawn = known.select("lang", "draw", F.length("text").alias("n")).distinct().withColumn("turn", F.row_number().over(order))
+    drawn = drawn.where(F.col("turn") <= texts_per_language).withColumn("before", F.sum("n").over(order) - F.col("n"))
+    drawn = drawn.where(F.col("before") < sample_chars).select("lang", "draw")
+    cut = F.left("text", F.lit(sample_chars))
+    rows = known.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first(cut).alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["draw"])):
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -187,8 +216,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, texts_per_language:
                        sample_chars: int = 60_000) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``lang_pred`` and ``score``, learnt from ``labelled``.
 
-    Without any labelled text every document is ``und``. A tie goes to the language first in the alphabet.
+    Without any labelled text every document is ``und``. A tie goes to the language first in the alphabet. Rows may
+    repeat; equal texts get equal results.
     """
-    parser = train(language_samples(labelled, texts_per_language), sample_chars)
+    parser = train(language_samples(labelled, texts_per_language, sample_chars), sample_chars)
     found = docs.select("doc_id", detect_language(F.col("text"), parser, docs.sparkSession).alias("found"))
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")

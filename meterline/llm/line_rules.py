@@ -31,12 +31,22 @@ def position_bits(words: Column) -> Column:
     return F.coalesce(F.conv(F.repeat(F.lit("1"), F.length(F.bin(F.size(words)))), 2, 10).cast("long"), F.lit(0))
 
 
-def repeated_words(windows: Column, low: Column) -> Column:
-    """Number of words inside windows that occur more than once, from sorted :func:`word_windows`."""
-    same = lambda x, i: x.bitwiseXOR(F.get(windows, i)) <= low
-    repeated = F.filter(windows, lambda x, i: same(x, i + 1) | same(x, i - 1))
-    return F.size(F.array_distinct(F.flatten(F.transform(
-        repeated, lambda x: F.array(*(x.bitwiseAND(low) + n for n in range(3)))))))
+def repeated_words(words: Column, windows: Column, low: Column) -> Column:
+    """Number of ``words`` inside windows that occur more than once, from sorted :func:`word_windows`.
+
+    Windows with equal hashes stand next to each other and are compared word by word. Should two of them differ,
+    the text's windows are sorted by their words instead.
+    """
+    alike = lambda x, i: x.bitwiseXOR(F.get(windows, i)) <= low
+    at = lambda x: x.bitwiseAND(low).cast("int")
+    differ = lambda x, y: F.slice(words, at(x) + 1, 3) != F.slice(words, at(y) + 1, 3)
+    mistaken = F.size(F.filter(windows, lambda x, i: alike(x, i + 1) & differ(x, F.get(windows, i + 1)))) > 0
+    repeated = F.transform(F.filter(windows, lambda x, i: alike(x, i + 1) | alike(x, i - 1)), at)
+    spelt = F.sort_array(F.transform(windows, lambda x: F.struct(F.slice(words, at(x) + 1, 3).alias("words"), at(x).alias("at"))))
+    same = lambda x, i: F.coalesce(x["words"] == F.get(spelt, i)["words"], F.lit(False))
+    exactly = F.transform(F.filter(spelt, lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["at"])
+    starts = F.when(mistaken, exactly).otherwise(repeated)
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda x: F.array(*(x + n for n in range(3)))))))
 
 
 def count_of(characters: str, text: Column) -> Column:
@@ -73,7 +83,7 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50,
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count_of(SYMBOLS, F.col("text")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("windows"), F.col("low")).cast("long").alias("n_repeat_words"),
+        repeated_words(F.col("words"), F.col("windows"), F.col("low")).cast("long").alias("n_repeat_words"),
         F.filter("lines", lambda x: ~is_bad_line(x)).alias("good"),
     )
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.shared import words_of
+from meterline.llm.shared import free_name, words_of
 from meterline.sources.tables import stored
 
 CELLS = 1 << 16
@@ -69,7 +69,9 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, max_passes: float =
     counted as words. Every row comes back once per pass that includes it, with all its columns and
     ``pass`` (from 0), ``block`` and ``place``: blocks of about ``block_tokens`` tokens hold every source in
     proportion, and ``place`` orders a block at random. Rows without a word belong to the first pass of a
-    source that has any. Equal rows are drawn together. One row per source comes to the driver.
+    source that has any. Equal rows are drawn together. One row per source comes to the driver. An empty table
+    stays empty. Input columns come back unchanged: where one is called like a result, the result's name gets an
+    underscore.
     """
     spark = docs.sparkSession
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
@@ -91,7 +93,8 @@ def mix_sources(docs: DataFrame, budget_ratio: float = 1.0, max_passes: float =
     times = F.col("passes") + F.coalesce(extra, F.lit(False)).cast("int")
     drawn = drawn.where(times > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), times - 1)))
     place = F.xxhash64("draw", "pass")
-    return drawn.select("doc.*", "pass", F.pmod(place, F.lit(blocks)).alias("block"), place.alias("place"))
+    added = {"pass": F.col("pass"), "block": F.pmod(place, F.lit(blocks)), "place": place}
+    return drawn.select("doc.*", *(column.alias(free_name(name, docs.columns)) for name, column in added.items()))
 
 
 def _passes(quota: float, tokens: int) -> tuple[int, float]:

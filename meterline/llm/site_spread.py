@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.shared import free_name
+
 #: Relative error of the sketches; each takes 13 words of memory.
 SKETCH_ERROR = 0.1
 
@@ -35,7 +37,8 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = 8) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = 8) -> DataFrame:
     """``docs`` with cross-site boilerplate lines taken out of ``text``, and ``lines_removed``.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``, the site; its other columns pass through. Lines of
+    ``docs`` needs ``doc_id``, ``text`` and ``source``, the site; its other columns pass through, and if one is called
+    ``lines_removed``, the new column's name gets an underscore. Lines of
     any length count, except blank ones. A document of which only blank lines would remain is a copy of
     others rather than a page with boilerplate; it stays whole, for document-level deduplication to judge. A null text stays null. Rows that share a
     ``doc_id`` are cleaned by the lines found in any of them.
@@ -58,4 +61,4 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 8) -> DataFrame:
     cleaned = good.select(
         F.col("doc").withField("text", F.when(partly, text).otherwise(F.col("doc.text"))).alias("doc"),
         F.when(partly, F.size("lines") - F.size("good")).otherwise(0).alias("lines_removed"))
-    return cleaned.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "lines_removed"), "lines_removed")
+    return cleaned.select("doc.*", F.col("lines_removed").alias(free_name("lines_removed", docs.columns)))

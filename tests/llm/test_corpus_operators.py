@@ -201,9 +201,9 @@ def test_lines_on_many_sites_go_and_copies_stay_whole(spark, nothing):
     rows += [(300, None, "s1", 0, None), (301, "", None, 0, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lines_removed long, keys string")
     found = by_id(site_spread.remove_boilerplate(docs, min_sites=8))
-    for doc_id, text, *_ in rows:
+    for doc_id, text, _, own, _ in rows:
         assert found[doc_id]["text"] == (text.replace(notice + "\n", "") if doc_id < 100 else text)
-        assert found[doc_id]["lines_removed"] == (doc_id < 100)
+        assert found[doc_id]["lines_removed_"] == (doc_id < 100) and found[doc_id]["lines_removed"] == own
     assert site_spread.remove_boilerplate(nothing).count() == 0
 
 
