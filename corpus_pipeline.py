@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import contamination, mixing, quality, simhash, site_spread
 from meterline.llm.queries import quality_model
+from meterline.llm.shared import free_name
 from meterline.sources.tables import stored
 from meterline.session import table_path
 
@@ -34,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten or more consecutive words of a benchmark item."""
     found = contamination.find_contamination(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return found.where("n_hit = 0").select(docs.columns)
+    return found.where(F.col(free_name("n_hit", docs.columns)) == 0).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
