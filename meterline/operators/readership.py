@@ -40,3 +40,16 @@ def daily_top_stories(views: DataFrame, bot_minutes: DataFrame, n: int = 10) ->
     best = Window.partitionBy("event_date", "location").orderBy(F.col("views").desc(), "article_id")
     ranked = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     return ranked.select("event_date", "location", "rank", "article_id", "views", "readers")
+
+
+def reader_retention(views: DataFrame) -> DataFrame:
+    """Readers by the day of their first view, and how many of them return so many days later.
+
+    A reader's days are gathered first, of which there are few however much they read. Views without a
+    user are ignored; days on which nobody returns have no row.
+    """
+    days = views.where("user_id is not null").groupBy("user_id").agg(F.collect_set("event_date").alias("days"))
+    later = days.select(F.array_min("days").alias("first_date"), F.explode("days").alias("day"))
+    returned = later.groupBy("first_date", F.date_diff("day", "first_date").alias("days_later")).agg(F.count(F.lit(1)).alias("returned"))
+    readers = F.max(F.when(F.col("days_later") == 0, F.col("returned"))).over(Window.partitionBy("first_date"))
+    return returned.select("first_date", "days_later", readers.alias("readers"), "returned", (F.col("returned") / readers).alias("share"))

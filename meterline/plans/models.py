@@ -22,6 +22,7 @@ from meterline import operators as ops
 from meterline.functions.calendar import hour_category, weekend_flag
 from meterline.functions.geo import haversine_miles
 from meterline.ml import models as mdl
+from meterline.ml import ranges
 from meterline.ml.features import (
     CATEGORICAL,
     DURATION_LABEL,
@@ -218,6 +219,22 @@ def fit_duration_forest(spark: SparkSession, tables_dir: str) -> tuple[PipelineM
     return data.pipeline, forest, feature_names(data.pipeline)
 
 
+def duration_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out trips with the duration forest's prediction and a range that holds nine of ten true durations.
+
+    The forest is fitted on 70% of the training trips and the ranges are set on the others.
+    """
+    train, test = train_test(split_prepared(prepared_trips(spark, tables_dir)))
+    data = featured_split(train.drop(SPLIT_COL), seed=SEED + 1)
+    try:
+        forest = mdl.forest_duration().fit(data.train)
+        error = ranges.relative_error(forest.transform(data.test))
+    finally:
+        data.release()
+    kept = ("pickup_datetime", "dropoff_datetime", "trip_distance", DURATION_LABEL)
+    return ranges.with_ranges(mdl.predicted_minutes(forest, data.pipeline.transform(test), *kept), error)
+
+
 def forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of every feature slot of the duration forest, with its rank."""
     _, forest, names = fit_duration_forest(spark, tables_dir)

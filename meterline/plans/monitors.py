@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import audience, readership
+from meterline.operators import audience, paths, readership
 from meterline.operators.related import related_articles as most_related
 from meterline.schemas import MESSAGE_SCHEMA
 from meterline.session import rocksdb_state, table_path, use_utc
@@ -168,3 +168,13 @@ def article_surge_monitor(spark: SparkSession, tables_dir: str, run: StreamRun |
 def category_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readers that each two news categories shared in the week up to every day, from stored daily sketches."""
     return audience.audience_overlap(stored(audience.daily_audiences(views_batch(spark, tables_dir)), "audiences"))
+
+
+def article_path_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles by how strongly readers' paths lead to them, to choose what to link and to place on the front page."""
+    return paths.article_path_rank(views_batch(spark, tables_dir))
+
+
+def reader_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the readers first seen on a day come back on later days."""
+    return readership.reader_retention(views_batch(spark, tables_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import operators as ops
-from meterline.operators import demand, figures
+from meterline.operators import demand, figures, sharing
 from meterline.operators.history import add_to_history, typed_raw_trips
 from meterline.plans.trips import RAW_TRIPS, load_raw_trips
 from meterline.schemas import (
@@ -229,3 +229,9 @@ def pickup_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 spots around which pickups gather, to place stands and waiting drivers."""
     return demand.pickup_hotspots(load_trips(spark, tables_dir))
+
+
+def shared_ride_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plausible trips that could have shared one cab, each with its best partner."""
+    trips = ops.prepare_trips(load_trips(spark, tables_dir), typed=True)
+    return sharing.best_partners(sharing.fitting_trips(trips))
