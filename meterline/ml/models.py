@@ -125,6 +125,13 @@ TUNING_ROW = StructType(
     ]
 )
 
+CONFIDENCE_ROW = StructType(
+    [
+        *(StructField(name, StringType(), False) for name in ("model", "task", "metric")),
+        *(StructField(name, DoubleType(), True) for name in ("value", "low", "high", "best_share")),
+    ]
+)
+
 COMPARISON_ROW = StructType(
     [
         StructField("model", StringType(), False),

@@ -22,7 +22,7 @@ from meterline import operators as ops
 from meterline.functions.calendar import hour_category, weekend_flag
 from meterline.functions.geo import haversine_miles
 from meterline.ml import models as mdl
-from meterline.ml import ranges
+from meterline.ml import confidence, ranges
 from meterline.ml.features import (
     CATEGORICAL,
     DURATION_LABEL,
@@ -209,6 +209,17 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def model_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the six models' scores could differ by chance, and how surely the best one is best."""
+    data = study_split(spark, tables_dir)
+    try:
+        fitted = {spec.name: (spec.task, spec.build().fit(data.train)) for spec in mdl.model_specs()}
+        rows = confidence.model_confidence(data.test, fitted, seed=SEED)
+    finally:
+        data.release()
+    return mdl.metrics_frame(spark, rows, mdl.CONFIDENCE_ROW)
+
+
 def fit_duration_forest(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, object, list[str]]:
     """The fitted feature pipeline and duration forest of the standard study, and slot names."""
     data = study_split(spark, tables_dir)
