@@ -24,7 +24,7 @@ JOBS = {
         "enriched_trips", "trip_preview", "weekday_income_exact", "hourly_pickups_exact",
         "cleaned_tip_distribution", "trip_csv_load", "raw_trip_csv_load", "csv_route_report",
         "trip_quality_audit", "route_income_matrix", "weekday_hour_pickups", "trip_history",
-        "pickup_demand_forecast", "pickup_hotspots",
+        "pickup_demand_forecast", "pickup_hotspots", "running_trip_report", "shared_ride_matches",
     ),
     trips: (
         "trip_preparation", "cleaning_audit", "duration_summary", "category_distribution", "duration_by_hour",
@@ -34,13 +34,15 @@ JOBS = {
         "event_decode", "event_decode_audit", "finance_location_monitor", "device_usage_monitor",
         "active_sessions_monitor", "article_spike_monitor", "bot_user_monitor", "article_window_counts",
         "sessions_per_window", "message_delivery_audit", "event_lateness_profile",
-        "event_archive", "reader_visits", "daily_top_stories",
+        "event_archive", "reader_visits", "daily_top_stories", "related_articles", "article_surge_monitor",
+        "category_audience_overlap", "article_path_rank", "reader_retention", "reader_recommendations",
     ),
     models: (
         "feature_table", "train_test_split", "linear_duration", "forest_duration", "boosted_duration",
         "forest_importances", "logistic_long_trip", "forest_long_trip", "boosted_long_trip", "model_comparison",
         "scenario_predictions",
         "batch_duration_scoring", "duration_model_study", "duration_model_tuning",
+        "duration_ranges", "model_confidence",
     ),
 }
 

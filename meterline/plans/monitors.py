@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import audience, paths, readership
+from meterline.operators.recommend import recommend_articles
 from meterline.operators.related import related_articles as most_related
 from meterline.schemas import MESSAGE_SCHEMA
 from meterline.session import rocksdb_state, table_path, use_utc
@@ -178,3 +179,8 @@ def article_path_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reader_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the readers first seen on a day come back on later days."""
     return readership.reader_retention(views_batch(spark, tables_dir))
+
+
+def reader_recommendations(spark: SparkSession, tables_dir: str, day: str = "2025-11-09") -> DataFrame:
+    """Ten unread articles for every reader's start page on ``day``, learned from all earlier views."""
+    return recommend_articles(stored(views_batch(spark, tables_dir), "views"), day)

@@ -10,20 +10,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from meterline.schemas import EVENT_SCHEMA
+from meterline.streaming.archive_files import last_finished_batch, stored_views
 from meterline.streaming.decode import decode_with_outcome
 from meterline.streaming.runner import BATCH_COLUMN, StreamRun
 
-ARCHIVE_SCHEMA = StructType([
-    *EVENT_SCHEMA.fields,
-    StructField("event_time", TimestampType()),
-    StructField("view_id", StringType()),
-    StructField(BATCH_COLUMN, IntegerType()),
-    StructField("event_date", DateType()),
-])
-
 
 def _identified(messages: DataFrame) -> DataFrame:
     """Messages with ``view_id``, a digest of key and value in which NULL keys are equal."""
@@ -42,8 +34,9 @@ def distinct_views(messages: DataFrame) -> DataFrame:
 
 
 def archived_views(spark, run: StreamRun) -> DataFrame:
-    """The views archived so far."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(run.table).drop("view_id", BATCH_COLUMN)
+    """The views that finished micro-batches have archived so far."""
+    views = stored_views(spark, run, last_finished_batch(spark, run))
+    return views.select(*EVENT_SCHEMA.names, "event_time", "event_date")
 
 
 def archive_views(messages: DataFrame, run: StreamRun, quarantine: str) -> DataFrame:
@@ -54,16 +47,13 @@ def archive_views(messages: DataFrame, run: StreamRun, quarantine: str) -> DataF
     folders, so one that is retried after a failure replaces its own rows and adds none twice.
     """
     spark = messages.sparkSession
-    empty = spark.createDataFrame([], ARCHIVE_SCHEMA)
-    empty.write.mode("append").partitionBy(BATCH_COLUMN, "event_date").parquet(run.table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         place = ("topic", "partition", "offset", "value")
         decoded = decode_with_outcome(_identified(batch), "value", *place, "view_id").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             views = _usable(decoded)
-            stored = batch.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(run.table)
-            known = stored.where(F.col(BATCH_COLUMN) < batch_id).select("event_date", "view_id")
+            known = stored_views(batch.sparkSession, run, batch_id - 1).select("event_date", "view_id")
             fresh = views.join(known.join(views.select("event_date").distinct(), "event_date", "left_semi"),
                                ["event_date", "view_id"], "left_anti")
             fresh.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{run.table}/{BATCH_COLUMN}={batch_id}")
