@@ -1,8 +1,8 @@
 """Benchmark passages in a corpus, found through a positional inverted index.
 
-The index lists document and position of every benchmark term in the corpus. For each benchmark window the
-lists of its rarest terms are shifted by the terms' places in the window and intersected, which leaves few
-candidate places; those are then compared word by word.
+A first pass counts the benchmark's terms in the corpus. The index then lists document and position of each benchmark
+window's rarest terms. Their lists are shifted by the terms' places in the window and intersected, which leaves
+few candidate places; those are then compared word by word.
 """
 
 from __future__ import annotations
@@ -29,35 +29,46 @@ def item_windows(items: DataFrame, size: int = 10) -> DataFrame:
         "item_id", "place", F.slice("all", F.col("place"), size).alias("terms"))
 
 
-def build_index(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Stored postings (``term``, ``doc_id``, ``position``) of all terms that occur in ``windows``."""
-    wanted = windows.select(F.explode("terms").alias("term")).distinct()
+def rarest_terms(docs: DataFrame, windows: DataFrame, rarest: int = 2) -> DataFrame:
+    """The ``rarest`` terms of each different window by their count in ``docs``, stored.
+
+    Returns ``window`` (a hash of its terms), ``term``, ``offset`` in the window and ``rank`` from 1, the rarest.
+    Terms that the corpus lacks come first.
+    """
+    placed = windows.select("terms").distinct().select(F.xxhash64("terms").alias("window"), F.posexplode("terms").alias("offset", "term"))
+    terms = docs.select(F.explode(terms_of(F.col("text"))).alias("term"))
+    counts = terms.join(placed.select("term").distinct(), "term").groupBy("term").count()
+    order = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "offset")
+    ranked = placed.join(counts, "term", "left").withColumn("rank", F.row_number().over(order))
+    return stored(ranked.where(F.col("rank") <= rarest).select("window", "term", "offset", "rank"), "rarest-terms")
+
+
+def build_index(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Stored postings (``term``, ``doc_id``, ``position``) of every ``term`` in ``wanted``."""
     postings = docs.select("doc_id", F.posexplode(terms_of(F.col("text"))).alias("position", "term"))
-    return stored(postings.join(wanted, "term").select("term", "doc_id", "position"), "postings")
+    return stored(postings.join(wanted.select("term").distinct(), "term").select("term", "doc_id", "position"), "postings")
 
 
-def find_windows(index: DataFrame, windows: DataFrame, rarest: int = 2, slop: int = 0) -> DataFrame:
+def find_windows(docs: DataFrame, windows: DataFrame, rarest: int = 2, slop: int = 0) -> DataFrame:
     """Places (``doc_id``, ``start``, ``terms``) where the ``rarest`` terms of a window stand as they do in it.
 
     With ``slop`` each term after the rarest may stand up to that many positions away from its place:
-    these are proximity matches. Terms that the corpus lacks rule a window out.
+    these are proximity matches. Terms that the corpus lacks rule a window out. Only the postings of the rarest
+    terms are stored, so common words take no room in the index.
     """
-    different = windows.select("terms").distinct().withColumn("window", F.xxhash64("terms"))
-    counts = index.groupBy("term").count()
-    placed = different.select("window", F.posexplode("terms").alias("offset", "term")).join(counts, "term", "left")
-    order = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "offset")
-    anchors = placed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rarest)
+    chosen = rarest_terms(docs, windows, rarest)
     # One bit per rank: repeated rows of a document add nothing to what has been met.
     bit = F.expr("shiftleft(1, rank - 1)")
-    needed = anchors.groupBy("window").agg(F.bit_or(bit).alias("needed"))
+    needed = chosen.groupBy("window").agg(F.bit_or(bit).alias("needed"))
     shifts = F.when(F.col("rank") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slop), F.lit(slop)))
-    anchors = anchors.join(needed, "window").select(
+    anchors = chosen.join(needed, "window").select(
         "window", "needed", "offset", "term", bit.alias("bit"), F.explode(shifts).alias("shift"))
     met = (
-        index.join(anchors, "term")
+        build_index(docs, chosen).join(anchors, "term")
         .groupBy("doc_id", "window", (F.col("position") - F.col("offset") + F.col("shift")).alias("start"))
         .agg(F.bit_or("bit").alias("met"), F.first("needed").alias("needed"))
     )
+    different = windows.select("terms").distinct().withColumn("window", F.xxhash64("terms"))
     return met.where("met = needed").join(different, "window").select("doc_id", "start", "terms")
 
 
@@ -72,7 +83,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10, slop:
     column is called like a result, the result's name gets an underscore.
     """
     windows = item_windows(items, size)
-    places = find_windows(build_index(docs, windows), windows, slop=slop)
+    places = find_windows(docs, windows, slop=slop)
     owners = windows.groupBy("terms").agg(F.collect_set(F.col("item_id").cast("string")).alias("owners"))
     candidates = (
         places.join(owners, "terms").groupBy(F.col("doc_id").alias("found_id"))

@@ -40,6 +40,7 @@ def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's URL by site rules, else by unwanted words."""
     rules = [url_rules.site_rule(*rule) for rule in SITE_RULES] + [url_rules.word_rule(w) for w in url_rules.UNWANTED_WORDS]
+    rules += [url_rules.word_rule(w, in_host=True) for w in url_rules.UNWANTED_HOST_WORDS]
     return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.shared import free_name
+from meterline.sources.tables import stored
 
 #: Relative error of the sketches; each takes 13 words of memory.
 SKETCH_ERROR = 0.1
@@ -46,7 +47,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 8) -> DataFrame:
     filled = lambda line: line.rlike(r"[^ \t-\r]")
     lines = docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.where(filled(F.col("line"))).select("doc_id", "site", line_key(F.col("line")).alias("key"))
-    shown = boilerplate_lines(lines.select("key", "site"), min_sites)
+    # Stored first: the join can then deal the pages that show one common line over many tasks.
+    shown = stored(boilerplate_lines(lines.select("key", "site"), min_sites), "boilerplate-lines")
     marked = (
         lines.select("doc_id", "key").join(shown, "key", "left_semi")
         .groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_set("key").alias("keys"))

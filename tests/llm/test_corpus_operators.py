@@ -131,9 +131,8 @@ def test_contamination_matches_brute_force(spark, docs, texts, nothing):
 def test_proximity_matches_allow_for_inserted_words(spark):
     docs = spark.createDataFrame([(1, "alpha beta gamma"), (2, "alpha so beta gamma"), (3, "beta alpha")], "doc_id long, text string")
     windows = contamination.item_windows(spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string"))
-    index = contamination.build_index(docs, windows)
-    assert {r["doc_id"] for r in contamination.find_windows(index, windows).collect()} == {1}
-    assert {r["doc_id"] for r in contamination.find_windows(index, windows, slop=1).collect()} >= {1, 2}
+    assert {r["doc_id"] for r in contamination.find_windows(docs, windows).collect()} == {1}
+    assert {r["doc_id"] for r in contamination.find_windows(docs, windows, slop=1).collect()} >= {1, 2}
 
 
 def test_items_with_an_inserted_word_are_near(spark):
@@ -248,6 +247,31 @@ def test_url_rules_match_the_longest_site_rule(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_words_of_hosts_spare_paths(spark):
+    urls = ["http://My-ADULT.example/a", "http://a.example/adult-education", "http://adults.example/", "http://a.example/casino"]
+    rules = [url_rules.word_rule("adult", in_host=True), url_rules.word_rule("casino")]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert [r["verdict"] for r in sorted(found)] == ["block", "allow", "allow", "block"]
+
+
+def test_a_table_of_thousands_of_wildcard_rules(spark):
+    rules = [(f"shop{i}.example.com/offers/", "block") for i in range(4000)] + [
+        ("Tracker.example", "block"), ("news.example/*/print", "block"), ("news.example/Archive/*.pdf", "block"),
+        ("shop7.example.com/offers/guides", "allow"), ("*.ads.*", "block"), (None, "block"), (" ", "block"), ("a+b.example/(x)", "block")]
+    expected = {
+        "http://shop3999.example.com/offers/1": "shop3999.example.com/offers/", "http://shop3999.example.com/offer/1": None,
+        "http://m.shop7.example.com/offers/guides/2": "shop7.example.com/offers/guides", "http://shop7.example.com/offers/": "shop7.example.com/offers/",
+        "http://tracker.example": "tracker.example", "https://x.TRACKER.example/p": "tracker.example", "http://tracker.examples/": None,
+        "http://mytracker.example/": None, "http://news.example/2024/a/print?x": "news.example/*/print", "http://news.example/print": None,
+        "http://news.example/Archive/1.pdf": "news.example/Archive/*.pdf", "http://news.example/archive/1.pdf": None,
+        "http://eu.ads.example/": "*.ads.*", "http://a+b.example/(x)y": "a+b.example/(x)", "http://aab.example/x": None, None: None}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id long, url string")
+    table = url_rules.wildcard_rules(spark.createDataFrame(rules, "pattern string, verdict string"))
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, table).collect()}
+    for i, (url, rule) in enumerate(expected.items()):
+        assert found[i] == (rule, "allow" if rule is None or "guides" in rule else "block"), url
+
+
 def test_licence_texts_are_found_in_any_spelling(spark, nothing):
     mit = next(text for name, text in licences.KNOWN_TEXTS if name == "MIT" and len(text) > 500)
     changed = "The MIT Licence\n\nCopyright (c) 2020 Somebody\n\n" + mit.upper().replace(",", " ,").replace("\n", "\n * ")
