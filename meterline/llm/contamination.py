@@ -36,8 +36,8 @@ def rarest_terms(docs: DataFrame, windows: DataFrame, rarest: int = 2) -> DataFr
     Terms that the corpus lacks come first.
     """
     placed = windows.select("terms").distinct().select(F.xxhash64("terms").alias("window"), F.posexplode("terms").alias("offset", "term"))
-    terms = docs.select(F.explode(terms_of(F.col("text"))).alias("term"))
-    counts = terms.join(placed.select("term").distinct(), "term").groupBy("term").count()
+    # Counted before the join, so that each task sends a term once, however common it is.
+    counts = docs.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").count()
     order = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "offset")
     ranked = placed.join(counts, "term", "left").withColumn("rank", F.row_number().over(order))
     return stored(ranked.where(F.col("rank") <= rarest).select("window", "term", "offset", "rank"), "rarest-terms")
