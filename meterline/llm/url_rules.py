@@ -77,7 +77,7 @@ UNWANTED_WORDS = tuple("""
 """.split())
 
 #: Words that give away a host, while articles may well have them in their paths.
-UNWANTED_HOST_WORDS = ("ads", "adult", "banners", "bets", "betting", "slots", "track", "tracker", "tracking")
+UNWANTED_HOST_WORDS = ("banners", "slots")
 
 
 def host_of(url: Column) -> Column:
