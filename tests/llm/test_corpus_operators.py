@@ -283,6 +283,16 @@ def test_licence_texts_are_found_in_any_spelling(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+def test_licence_scan_knows_its_small_tables_before_it_reads_texts(spark, capsys):
+    docs = spark.range(10).selectExpr("id as doc_id", "'Released under the MIT License.' as text")
+    found = licences.scan_licences(docs)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert {tuple(r["notices"]) for r in found.collect()} == {("MIT",)}
+
+
 def test_mit_text_is_found_however_its_lines_are_wrapped(spark):
     mit = " ".join(next(text for name, text in licences.KNOWN_TEXTS if name == "MIT" and len(text) > 500).split())
     heads = ["", "MIT License\n\nCopyright (c) 2020 Somebody\n\n", "The MIT License (MIT) Copyright 2020 Somebody. ",
