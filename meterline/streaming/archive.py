@@ -50,17 +50,23 @@ def archive_views(messages: DataFrame, run: StreamRun, quarantine: str) -> DataF
 
     def write(batch: DataFrame, batch_id: int) -> None:
         place = ("topic", "partition", "offset", "value")
-        decoded = decode_with_outcome(_identified(batch), "value", *place, "view_id").persist(StorageLevel.MEMORY_AND_DISK)
+        usable = F.col("outcome") == "ok"
+        decoded = decode_with_outcome(_identified(batch), "value", *place, "view_id")
+        decoded = decoded.withColumn("value", F.when(~usable, F.col("value")))
+        # Held as one struct, which costs far less than a compressed column per field.
+        held = decoded.select(F.struct("*").alias("message")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            views = _usable(decoded)
-            known = stored_views(batch.sparkSession, run, batch_id - 1).select("event_date", "view_id")
-            fresh = views.join(known.join(views.select("event_date").distinct(), "event_date", "left_semi"),
-                               ["event_date", "view_id"], "left_anti")
+            # Filled by a job of its own: the stages below run side by side and would each decode the messages.
+            held.count()
+            decoded = held.select("message.*")
+            dates = decoded.where(usable).select(F.to_date("event_time").alias("event_date")).distinct()
+            known = stored_views(batch.sparkSession, run, batch_id - 1).join(F.broadcast(dates), "event_date", "left_semi")
+            fresh = _usable(decoded).join(known.select("view_id"), "view_id", "left_anti")
             fresh.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{run.table}/{BATCH_COLUMN}={batch_id}")
-            unusable = decoded.where(F.col("outcome") != "ok").select(*place, "outcome")
+            unusable = decoded.where(~usable).select(*place, "outcome")
             unusable.write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}")
         finally:
-            decoded.unpersist()
+            held.unpersist()
 
     stream = messages.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
     stream.trigger(availableNow=True).start().awaitTermination()

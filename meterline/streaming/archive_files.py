@@ -89,7 +89,8 @@ def merge_files(spark: SparkSession, run: StreamRun, file_bytes: int = FILE_BYTE
             counts = [(day, r["views"], before[day]["files"], r["files"]) for day, r in found.items()]
             return spark.createDataFrame(counts, "event_date date, views long, files_before long, files_after long")
         folder = f"merge={uuid.uuid4().hex}"
-        parts = views.join(spark.createDataFrame(crowded, "event_date date, parts long"), "event_date")
+        # Broadcast, or all views would first be shuffled by date, each date to one task.
+        parts = views.join(F.broadcast(spark.createDataFrame(crowded, "event_date date, parts long")), "event_date")
         parts = parts.repartition("event_date", F.pmod(F.xxhash64("view_id"), "parts")).sortWithinPartitions("event_date", "event_time")
         parts.select(VIEW_SCHEMA.names).write.partitionBy("event_date").parquet(f"{run.table}-merged/{folder}")
         log = _merge_log(spark, run)

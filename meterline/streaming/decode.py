@@ -52,15 +52,16 @@ def decode_with_outcome(messages: DataFrame, value: str = "value", *carry: str)
     row = F.struct(*[F.col(c) for c in carry], F.col(value).isNull().alias("_null"),
                    parse_enclosed(message_text(value)).alias("_e"))
     parsed = messages.select(F.inline(F.array(row))).withColumn("_e", enclosed_event("_e"))
-    event_time = iso_event_time(F.col("_e")["timestamp"])
+    # A column of its own, so that the outcome and the event time share one reading of the text.
+    parsed = parsed.withColumn("_time", iso_event_time(F.col("_e")["timestamp"]))
     outcome = (
         F.when(F.col("_null"), F.lit(OUTCOMES[0]))
         .when(F.col("_e").isNull(), F.lit(OUTCOMES[1]))
-        .when(event_time.isNull(), F.lit(OUTCOMES[2]))
+        .when(F.col("_time").isNull(), F.lit(OUTCOMES[2]))
         .otherwise(F.lit(OUTCOMES[3]))
     )
     fields = [F.col("_e")[name].alias(name) for name in EVENT_FIELDS]
-    return parsed.select(*carry, *fields, event_time.alias("event_time"), outcome.alias("outcome"))
+    return parsed.select(*carry, *fields, F.col("_time").alias("event_time"), outcome.alias("outcome"))
 
 
 def decode_audit(messages: DataFrame, value: str = "value") -> DataFrame:

@@ -84,3 +84,19 @@ def test_large_dates_keep_a_file_per_started_size(spark, archive):
     found = files_by_date(stored_views(spark, run, last_finished_batch(spark, run))).collect()
     assert all(r["files"] <= -(-r["bytes"] // size) for r in found) and max(r["files"] for r in found) > 1
     assert as_multiset(spark_rows(archived_views(spark, run))) == rows
+
+
+def test_views_are_not_shuffled_by_date_to_be_compared_or_merged(spark, archive, monkeypatch):
+    run, deliver = archive
+    write, plans = DataFrameWriter.parquet, {}
+
+    def noted(self, path, *args, **kwargs):
+        plans["merge" if "merge=" in path else path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    deliver("third = 2")
+    merge_files(spark, run)
+    batches = [plan for path, plan in plans.items() if path.startswith(f"{run.table}/")]
+    assert batches and "view_id" in batches[0]
+    assert not any("SortMergeJoin [event_date" in plan for plan in [*batches, plans["merge"]])
