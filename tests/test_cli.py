@@ -9,7 +9,7 @@ from meterline.__main__ import jobs, main
 
 def test_every_job_is_callable():
     registry = jobs()
-    assert len(registry) == 59
+    assert len(registry) == 69
     assert all(callable(f) for f in registry.values())
 
 
