@@ -47,7 +47,7 @@ def recommend_articles(views: DataFrame, day: str, count: int = 10, related_shar
     """
     start = F.lit(day).cast("date")
     known = views.where("user_id is not null and article_id is not null")
-    past = stored(known.where(F.col("event_time") < start).select("user_id", "session_id", "article_id").distinct(), "past-reads")
+    past = known.where(F.col("event_time") < start)
     read = stored(past.select("user_id", "article_id").distinct(), "readers-articles")
     best = Window.partitionBy("user_id").orderBy(F.desc("affinity"), "article_id")
     # Stored first: the join can then deal the readers of one popular article over many tasks.

@@ -183,4 +183,5 @@ def reader_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reader_recommendations(spark: SparkSession, tables_dir: str, day: str = "2025-11-09") -> DataFrame:
     """Ten unread articles for every reader's start page on ``day``, learned from all earlier views."""
-    return recommend_articles(stored(views_batch(spark, tables_dir), "views"), day)
+    views = views_batch(spark, tables_dir).select("user_id", "session_id", "article_id", "event_time")
+    return recommend_articles(stored(views, "views"), day)

@@ -30,7 +30,9 @@ def _usable(decoded: DataFrame) -> DataFrame:
 
 def distinct_views(messages: DataFrame) -> DataFrame:
     """Each view of a batch of messages once: the seven text fields, ``event_time`` and ``event_date``."""
-    return _usable(decode_with_outcome(_identified(messages), "value", "view_id")).drop("view_id")
+    # As bytes, the digest takes half the room in the shuffle and its sort.
+    identified = _identified(messages).withColumn("view_id", F.unhex("view_id"))
+    return _usable(decode_with_outcome(identified, "value", "view_id")).drop("view_id")
 
 
 def archived_views(spark, run: StreamRun) -> DataFrame:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 from collections import Counter, defaultdict
 
+from meterline.operators import recommend
 from meterline.operators.recommend import popular_unread, recommend_articles
+from meterline.plans import monitors
+from meterline.schemas import MESSAGE_SCHEMA
+from meterline.sources.tables import stored
 
 SCHEMA = "user_id string, session_id string, article_id string, event_time timestamp"
 
@@ -48,3 +53,24 @@ def test_lists_are_full_unread_and_blind_to_the_day(spark):
     blind = recommend_articles(views.where("event_time < '2025-11-09'"), "2025-11-09").collect()
     assert {(r["user_id"], r["rank"], r["article_id"]) for r in blind} == {(r["user_id"], r["rank"], r["article_id"]) for r in found}
     assert recommend_articles(views.limit(0), "2025-11-09").count() == 0
+
+
+def test_views_are_stored_once_and_without_unused_fields(spark, tmp_path, monkeypatch):
+    # Views made up for the test; the first message is delivered twice.
+    read = [("u1", "a1", 7), ("u1", "a1", 7), ("u2", "a1", 7), ("u2", "a2", 8), ("u1", "a2", 9)]
+    times = [f"2025-11-{day:02d}T10:00:00" for _, _, day in read]
+    values = [json.dumps({"user_id": u, "article_id": a, "session_id": u, "timestamp": t, "category": "news"}) for (u, a, _), t in zip(read, times)]
+    rows = [{"value": bytearray(v, "utf-8"), "topic": "news", "partition": 0, "offset": i} for i, v in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "news_messages.parquet"))
+    kept = {}
+
+    def noted(df, purpose):
+        kept[purpose] = df.columns
+        return stored(df, purpose)
+
+    monkeypatch.setattr(monitors, "stored", noted)
+    monkeypatch.setattr(recommend, "stored", noted)
+    found = monitors.reader_recommendations(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("u1", 1, "a2", True)]
+    assert kept["views"] == ["user_id", "session_id", "article_id", "event_time"]
+    assert set(kept) == {"views", "readers-articles", "similar-articles", "popular-articles"}
