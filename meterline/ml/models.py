@@ -46,9 +46,9 @@ def linear_duration(**params) -> LinearRegression:
                             fitIntercept=True, **params)
 
 
-def forest_duration(size: TreeSize = FOREST, seed: int = SEED) -> RandomForestRegressor:
+def forest_duration(size: TreeSize = FOREST, seed: int = SEED, **params) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol=FEATURES_COL, labelCol=DURATION_LABEL, numTrees=size.trees,
-                                 maxDepth=size.depth, seed=seed)
+                                 maxDepth=size.depth, seed=seed, **params)
 
 
 def boosted_duration(size: TreeSize = BOOSTING, seed: int = SEED, step: float = BOOSTING_STEP) -> GBTRegressor:
@@ -62,9 +62,9 @@ def logistic_long_trip(**params) -> LogisticRegression:
                               threshold=0.5, **params)
 
 
-def forest_long_trip(size: TreeSize = FOREST, seed: int = SEED) -> RandomForestClassifier:
+def forest_long_trip(size: TreeSize = FOREST, seed: int = SEED, **params) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=LONG_TRIP_LABEL, numTrees=size.trees,
-                                  maxDepth=size.depth, seed=seed)
+                                  maxDepth=size.depth, seed=seed, **params)
 
 
 def boosted_long_trip(size: TreeSize = BOOSTING, seed: int = SEED, step: float = BOOSTING_STEP) -> GBTClassifier:
@@ -80,13 +80,17 @@ class ModelSpec:
 
 
 def model_specs(forest: TreeSize = FOREST, boosting: TreeSize = BOOSTING, seed: int = SEED) -> list[ModelSpec]:
-    """The six models under their report names."""
+    """The six models under their report names.
+
+    The forests remember which node of every tree a row has reached, instead of walking down from the root
+    at each level. The trees are the same.
+    """
     return [
         ModelSpec("Linear_Regression", "regression", linear_duration),
-        ModelSpec("Random_Forest", "regression", lambda: forest_duration(forest, seed)),
+        ModelSpec("Random_Forest", "regression", lambda: forest_duration(forest, seed, cacheNodeIds=True)),
         ModelSpec("Gradient_Boosted_Trees", "regression", lambda: boosted_duration(boosting, seed)),
         ModelSpec("Logistic_Regression", "classification", logistic_long_trip),
-        ModelSpec("Random_Forest_Clf", "classification", lambda: forest_long_trip(forest, seed)),
+        ModelSpec("Random_Forest_Clf", "classification", lambda: forest_long_trip(forest, seed, cacheNodeIds=True)),
         ModelSpec("Gradient_Boosted_Trees_Clf", "classification", lambda: boosted_long_trip(boosting, seed)),
     ]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.ml.features import feature_names, feature_table, fit_features
 from meterline.ml.metrics import classification_metrics, regression_metrics, roc_auc
-from meterline.ml.models import TreeSize, tune_forest
+from meterline.ml.models import TreeSize, forest_duration, model_specs, tune_forest
 from meterline.ml.split import assign_split
 from meterline.plans import models as jobs
 from meterline.plans.trips import prepared_trips
@@ -287,3 +287,13 @@ def test_forest_size_is_chosen_on_training_rows(spark, sf0001):
     other = tune_forest(data.train, data.test.limit(5), small)
     assert [r["cv_rmse"] for r in other] == pytest.approx([r["cv_rmse"] for r in rows])
     data.release()
+
+
+def test_forests_of_a_study_have_the_trees_of_a_plain_forest(spark, sf0001):
+    data = jobs.study_split(spark, sf0001)
+    size = TreeSize(5, 6)
+    spec = next(s for s in model_specs(forest=size) if s.name == "Random_Forest")
+    assert spec.build().getCacheNodeIds()
+    trees = [forest.fit(data.train).toDebugString.split("\n", 1)[1] for forest in (spec.build(), forest_duration(size))]
+    assert trees[0] == trees[1]
+    data.release()
