@@ -10,8 +10,10 @@ the row count without moving rows to one task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -38,6 +40,8 @@ FOREST = TreeSize(trees=50, depth=10)
 BOOSTING = TreeSize(trees=50, depth=8)
 FOREST_CANDIDATES = [TreeSize(trees, depth) for trees in (20, 50) for depth in (5, 10)]
 BOOSTING_STEP = 0.1
+#: Models fitted at the same time on one training set.
+FITS_AT_ONCE = 2
 
 
 def linear_duration(**params) -> LinearRegression:
@@ -181,10 +185,25 @@ def score_classification(model, test: DataFrame, bins: int = 0) -> dict:
     }
 
 
+def score(spec: ModelSpec, model, test: DataFrame) -> dict:
+    metrics = score_regression(model, test) if spec.task == "regression" else score_classification(model, test)
+    return {"model": spec.name, "task": spec.task, **metrics}
+
+
 def fit_and_score(spec: ModelSpec, train: DataFrame, test: DataFrame) -> tuple[object, dict]:
     model = spec.build().fit(train)
-    metrics = score_regression(model, test) if spec.task == "regression" else score_classification(model, test)
-    return model, {"model": spec.name, "task": spec.task, **metrics}
+    return model, score(spec, model, test)
+
+
+def fit_models(specs: list[ModelSpec], train: DataFrame, at_once: int = FITS_AT_ONCE) -> dict[str, object]:
+    """Fit every model on the same training rows, ``at_once`` at a time; the fitted models by name.
+
+    Boosting runs hundreds of short jobs one after another, which leave cores idle between them. Tasks of
+    another model fill these gaps. Each fit keeps its own copy of the rows, so more at once need more memory.
+    """
+    fit = inheritable_thread_target(train.sparkSession)(lambda spec: spec.build().fit(train))
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip([spec.name for spec in specs], pool.map(fit, specs)))
 
 
 def tune_forest(train: DataFrame, test: DataFrame, sizes: list[TreeSize] = FOREST_CANDIDATES, folds: int = 3,

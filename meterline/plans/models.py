@@ -191,11 +191,9 @@ def duration_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data: FeaturedSplit) -> tuple[DataFrame, dict]:
     """Fit and score all six models on one featured split; mark the best of each task."""
-    rows, fitted = [], {}
-    for spec in mdl.model_specs():
-        model, row = mdl.fit_and_score(spec, data.train, data.test)
-        fitted[spec.name] = model
-        rows.append(row)
+    specs = mdl.model_specs()
+    fitted = mdl.fit_models(specs, data.train)
+    rows = [mdl.score(spec, fitted[spec.name], data.test) for spec in specs]
     return mdl.metrics_frame(spark, mdl.mark_best(rows), mdl.COMPARISON_ROW), fitted
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.ml.features import feature_names, feature_table, fit_features
 from meterline.ml.metrics import classification_metrics, regression_metrics, roc_auc
-from meterline.ml.models import TreeSize, forest_duration, model_specs, tune_forest
+from meterline.ml.models import ModelSpec, TreeSize, fit_models, forest_duration, model_specs, tune_forest
 from meterline.ml.split import assign_split
 from meterline.plans import models as jobs
 from meterline.plans.trips import prepared_trips
@@ -289,6 +290,19 @@ def test_forest_size_is_chosen_on_training_rows(spark, sf0001):
     data.release()
 
 
+def test_models_of_one_study_are_fitted_side_by_side(spark):
+    """Each of the two fits ends only once the other has started."""
+    both = threading.Barrier(2, timeout=30)
+
+    class Waiting:
+        def fit(self, train):
+            both.wait()
+            return train.count()
+
+    specs = [ModelSpec(name, "regression", Waiting) for name in ("b", "a")]
+    assert list(fit_models(specs, spark.range(3)).items()) == [("b", 3), ("a", 3)]
+
+
 def test_forests_of_a_study_have_the_trees_of_a_plain_forest(spark, sf0001):
     data = jobs.study_split(spark, sf0001)
     size = TreeSize(5, 6)
