@@ -211,8 +211,9 @@ def model_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the six models' scores could differ by chance, and how surely the best one is best."""
     data = study_split(spark, tables_dir)
     try:
-        fitted = {spec.name: (spec.task, spec.build().fit(data.train)) for spec in mdl.model_specs()}
-        rows = confidence.model_confidence(data.test, fitted, seed=SEED)
+        specs = mdl.model_specs()
+        fitted = mdl.fit_models(specs, data.train)
+        rows = confidence.model_confidence(data.test, {s.name: (s.task, fitted[s.name]) for s in specs}, seed=SEED)
     finally:
         data.release()
     return mdl.metrics_frame(spark, rows, mdl.CONFIDENCE_ROW)
