article_surge_monitor: send the state one row per article and batch

Symptom: The surge monitor used much CPU in Python for the few numbers that it keeps per article.
Evidence: On 1.5 million messages the state received 806,000 rows, one per article and ten-minute slot, and a profile showed most Python time in reading their fields and in calls to the state store.
Fix: Counts of a batch reach the state as one row per article that lists its slots. The timer that ends a state follows from the state, so timers are no longer looked up for each article.
Effect: at 1 GB of input CPU 1614 -> 1086 s, shuffle 0.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 6195 -> 4163 s, shuffle 0.93 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 50 -> 41 s, peak JVM execution memory of a task 84 -> 38 MB; with hot keys, at 1 GB of input CPU 1529 -> 1377 s, shuffle 0.16 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -26,7 +26,7 @@ OUTPUT = "slot long, article_id string, count long, usual_count double, surging
 
 
 def slot_counts(messages: DataFrame) -> DataFrame:
-    """Views per article and slot (its first second) of a stream of messages, in one row or more.
+    """Views per article in its ``slots`` (their first seconds) of a stream of messages, in one row or more.
 
     A view whose message was received more than one slot length after its slot's end is left out. ``received`` is
     the latest time of receipt among a row's views.
@@ -36,14 +36,22 @@ def slot_counts(messages: DataFrame) -> DataFrame:
     slots = events.where("event_time is not null and article_id is not null").select(
         "article_id", (second - F.pmod(second, F.lit(SLOT))).alias("slot"), F.unix_micros("received").alias("received"))
     on_time = slots.where(F.col("received") <= (F.col("slot") + 2 * SLOT) * 1_000_000)
-    counted = on_time.mapInArrow(_count_slots, "article_id string, slot long, received long, views long")
+    counted = on_time.mapInArrow(_count_slots, "article_id string, slots array<long>, received long, views array<long>")
     return counted.withColumn("received", F.timestamp_micros("received"))
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = pa.Table.from_batches([batch]).group_by(["article_id", "slot"]).aggregate([("received", "max"), ([], "count_all")])
-        yield from counts.rename_columns(["article_id", "slot", "received", "views"]).to_batches()
+        counts = counts.rename_columns(["article_id", "slot", "received", "views"])
+        # One row per article, as the state reads rows far more slowly than the numbers in them.
+        listed = counts.group_by("article_id", use_threads=False).aggregate([("slot", "list"), ("received", "max"), ("views", "list")])
+        yield from listed.rename_columns(["article_id", "slots", "received", "views"]).to_batches()
+
+
+def _expiry(slots: list[int], latest: int) -> int:
+    """When an article's state expires, in milliseconds. Follows from the state, so its timer need not be looked up."""
+    return (max(latest, *slots) + DAY + MARGIN) * 1000
 
 
 class SurgeProcessor(StatefulProcessor):
@@ -57,19 +65,24 @@ class SurgeProcessor(StatefulProcessor):
         self.state = handle.getValueState("views", STATE)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        slots, views, latest = self.state.get() if self.state.exists() else ([], [], 0)
-        counts, changed = dict(zip(slots, views)), set()
-        for row in rows:
-            counts[row.slot] = counts.get(row.slot, 0) + row.views
-            changed.add(row.slot)
-            latest = max(latest, int(row.received.timestamp()))
+        known = self.state.exists()
+        slots, views, latest = self.state.get() if known else ([], [], 0)
+        timer = _expiry(slots, latest) if known else None
+        counts, changed, last = dict(zip(slots, views)), set(), None
+        for _, new_slots, received, new_views in rows:
+            for slot, n in zip(new_slots, new_views):
+                counts[slot] = counts.get(slot, 0) + n
+            changed.update(new_slots)
+            last = received if last is None else max(last, received)
+        latest = max(latest, int(last.timestamp()))
         yield from self._judge(key[0], counts, min(changed))
         # Views still to come belong to slots that end no earlier than one slot length before their receipt.
         kept = sorted(slot for slot in counts if slot >= latest - DAY - MARGIN)
         self.state.update((kept, [counts[slot] for slot in kept], latest))
-        for timer in self.handle.listTimers():
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer((max(latest, *kept) + DAY + MARGIN) * 1000)
+        if timer != _expiry(kept, latest):
+            if known:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(_expiry(kept, latest))
 
     def _judge(self, article: str, counts: dict[int, int], first: int) -> Iterable[Row]:
         slots = sorted(counts)
