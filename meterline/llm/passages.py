@@ -23,6 +23,8 @@ SKETCH_ROWS = 2
 #: Counters of a sketch row. The merged sketch is one bit per counter, 32 MB in all, at any input size.
 SKETCH_WIDTH = 1 << 27
 BITMAP_BITS = 1 << 15
+#: Texts are hashed together up to about so many words, as each array operation costs as much as some hundred words.
+WORDS_AT_ONCE = 1 << 15
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -69,11 +71,41 @@ def sketch_cells(anchors: np.ndarray) -> np.ndarray:
                      for row in range(SKETCH_ROWS)])
 
 
+def _windows(texts: pd.Series, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of several texts at a time: the hashes of all their words, and of each window the number of its text,
+    the place of its first word among the hashes and in its text, and its anchor. None reaches into another text."""
+    words, lengths = [], []
+    for end, text in enumerate(texts, 1):
+        before = len(words)
+        words += split_words(text)
+        lengths.append(len(words) - before)
+        if len(words) >= WORDS_AT_ONCE or end == len(texts):
+            if len(words) >= size:
+                hashes = word_hashes(words)
+                text_of = np.repeat(np.arange(end - len(lengths), end), lengths)
+                starts = np.flatnonzero(text_of[:len(text_of) - size + 1] == text_of[size - 1:])
+                begins = np.repeat(np.cumsum(lengths) - lengths, lengths)
+                yield hashes, text_of[starts], starts, starts - begins[starts], anchors_of(hashes, size)[starts]
+            words, lengths = [], []
+
+
+def _changes(text_of: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """True where the text or the anchor is another than that of the window before."""
+    changed = np.ones(len(anchors), bool)
+    changed[1:] = (text_of[1:] != text_of[:-1]) | (anchors[1:] != anchors[:-1])
+    return changed
+
+
 def _sketches(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """Partial sketches: how many documents of a batch touch a counter."""
     for batch in batches:
-        hashes = (word_hashes(split_words(text)) for text in batch["text"])
-        found = [np.unique(anchors_of(h, size)) for h in hashes if len(h) >= size]
+        found = []
+        for _, text_of, _, _, anchors in _windows(batch["text"], size):
+            new = _changes(text_of, anchors)
+            text_of, anchors = text_of[new], anchors[new]
+            order = np.lexsort((anchors, text_of))
+            text_of, anchors = text_of[order], anchors[order]
+            found.append(anchors[_changes(text_of, anchors)])
         if found:
             cells, counts = np.unique(sketch_cells(np.concatenate(found)), return_counts=True)
             yield pd.DataFrame({"cell": cells, "n": np.minimum(counts, 2).astype(np.int8)})
@@ -95,18 +127,17 @@ def _estimated_windows(batches: Iterator[pd.DataFrame], size: int, sketch) -> It
     """Windows that the sketch takes for repeated, by two independent hashes."""
     bits = sketch.value
     for batch in batches:
-        parts = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            hashes = word_hashes(split_words(text))
-            if len(hashes) < size:
-                continue
-            anchors = anchors_of(hashes, size)
-            cells = sketch_cells(anchors)
-            at = np.flatnonzero(((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0))
-            if len(at):
-                windows = _rolling(hashes, size, BASE + 2)[at]
-                parts.append(pd.DataFrame({"anchor": anchors[at].view(np.int64), "window": windows.view(np.int64),
-                                           "doc_id": doc_id, "at": at.astype(np.int32)}))
+        ids, parts = batch["doc_id"].to_numpy(), []
+        for hashes, text_of, starts, places, anchors in _windows(batch["text"], size):
+            # Neighbouring windows mostly share their anchor, which is then looked up once.
+            new = _changes(text_of, anchors)
+            cells = sketch_cells(anchors[new])
+            repeated = ((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)
+            hits = np.flatnonzero(repeated[np.cumsum(new) - 1])
+            if len(hits):
+                windows = _rolling(hashes, size, BASE + 2)[starts[hits]]
+                parts.append(pd.DataFrame({"anchor": anchors[hits].view(np.int64), "window": windows.view(np.int64),
+                                           "doc_id": ids[text_of[hits]], "at": places[hits].astype(np.int32)}))
         if parts:
             yield pd.concat(parts)
 

@@ -8,6 +8,7 @@ import re
 import textwrap
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 import xxhash
 
@@ -99,6 +100,22 @@ def test_repeated_passages_match_brute_force(docs, texts, nothing):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_short_texts_are_hashed_together_and_share_no_window(monkeypatch):
+    texts = pd.Series(["a b c d", None, "d", "", "b c d e f", "a b"])
+    hashed = []
+    monkeypatch.setattr(passages, "word_hashes", lambda words, plain=passages.word_hashes: hashed.append(words) or plain(words))
+
+    def windows():
+        return [(text, place, anchor) for _, *found in passages._windows(texts, 3)
+                for text, _, place, anchor in zip(*(column.tolist() for column in found))]
+
+    together = windows()
+    assert len(hashed) == 1
+    assert [(text, place) for text, place, _ in together] == [(0, 0), (0, 1), (4, 0), (4, 1), (4, 2)]
+    monkeypatch.setattr(passages, "WORDS_AT_ONCE", 1)
+    assert windows() == together
+
+
 def test_contamination_matches_brute_force(spark, docs, texts, nothing):
     split = lambda text: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     rng = random.Random(3)
